@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropwise.operators.lines import delivered_lines
 from dropwise.operators.paths import BAD_NOTIFICATION, OK, extract_object_path
-from dropwise.operators.resolve import FILE, MISSING, match_objects
+from dropwise.operators.resolve import FILE, MISSING
 from dropwise.operators.routing import route
 from dropwise.operators.rows import bind_lines, conform_lines, output_row
 from dropwise.session import apply_runtime_conf
@@ -104,17 +103,19 @@ class LoadFrames:
         self.bound.unpersist()
 
 
-def plan_load(notices: DataFrame, store: TableObjectStore, config: JobConfig, prefix: str = "",
+def plan_load(notices: DataFrame, store, config: JobConfig, prefix: str = "",
               persist: bool = True) -> LoadFrames:
-    """Route, resolve, read, bind and conform a batch of notices for every source."""
+    """Route, resolve, read, bind and conform a batch of notices for every source.
+
+    ``store`` is a ``TableObjectStore`` or a ``FileObjectStore``."""
     spark = notices.sparkSession
     extracted = extract_object_path(notices, prefix)
     ok = extracted.filter(F.col("status") == OK).select("message_id", "publish_time", "path")
     routed = route(ok, config.routes_frame(spark))
-    matched = match_objects(routed, store.catalog())
+    matched = store.resolve(routed)
     files = matched.filter(F.col("status") == FILE).select(
-        "message_id", "publish_time", "source_key", "output_table", "object_path", "drop_line_no")
-    lines = delivered_lines(files, store.lines, store.catalog()).drop("drop_line_no")
+        "message_id", "publish_time", "source_key", "output_table", "object_path", *store.carry)
+    lines = store.read(files)
     bound = conform_lines(bind_lines(lines, list(config.sources)), list(config.sources))
     if persist:
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)

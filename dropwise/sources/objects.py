@@ -55,3 +55,40 @@ class TableObjectStore:
         if self._catalog is not None:
             self._catalog.unpersist()
             self._catalog = None
+
+    # The two calls every load plan makes on a store.
+    carry = ("drop_line_no",)
+
+    def resolve(self, paths: DataFrame, path: str = "path") -> DataFrame:
+        """Rows of ``paths`` expanded to the objects they name, with ``status``."""
+        from dropwise.operators.resolve import match_objects
+        return match_objects(paths, self.catalog(), path)
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Every line of each row's object (status file), once per row: ``line_no``, ``line``."""
+        from dropwise.operators.lines import delivered_lines
+        return delivered_lines(files, self.lines, self.catalog()).drop(*self.carry)
+
+
+class FileObjectStore:
+    """A store that is a file system; notice paths (after the prefix) are file paths."""
+
+    carry: tuple = ()
+
+    def __init__(self, spark: SparkSession, max_listed_files: int | None = None):
+        self.spark = spark
+        self.max_listed_files = max_listed_files
+
+    def resolve(self, paths: DataFrame, path: str = "path") -> DataFrame:
+        from dropwise.sources.files import match_files
+        return match_files(paths, path).withColumnRenamed("file_path", "object_path").drop("size_bytes")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        from dropwise.operators.joins import bounded_broadcast
+        from dropwise.sources.files import MAX_LISTED_FILES, read_file_lines
+        cap = self.max_listed_files or MAX_LISTED_FILES
+        lines = (read_file_lines(self.spark, files.select(F.col("object_path").alias("file_path")), cap)
+                 .select(F.col("file_path").alias("object_path"), F.col("position").alias("line_no"), "line"))
+        small = bounded_broadcast(files)
+        side = small if small is not None else files
+        return lines.join(side, "object_path", "inner")
