@@ -69,7 +69,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, spre
          .drop("_hot"))
     s = (small.join(flags, key, "left")
          .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1)))
-                                        .otherwise(F.array(F.lit(0)))).cast("bigint"))
+                                        .otherwise(F.array(F.lit(0)))))
+         .withColumn("_salt", F.col("_salt").cast("bigint"))
          .drop("_hot"))
     b = b.withColumn("_salt", F.col("_salt").cast("bigint"))
     return b.join(s, [key, "_salt"], how).drop("_salt")
