@@ -87,42 +87,42 @@ def spark_type_expr(type_name: Column) -> Column:
     return branches.otherwise(out)
 
 
-_WS = r"^\s+|\s+$"
+# Java's \s: space, tab, LF, vertical tab, form feed, CR.
+_WS_CHARS = " \t\n\x0b\f\r"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_FLOAT_SPECIAL = r"(?i)^(nan|[+-]?inf(inity)?)$"
+_FLOAT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$|^(?i:nan|[+-]?inf(inity)?)$"
 _DATE = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?$"
-_TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+# hh:mm directly followed by a zone or the end: seconds are missing.
+_NO_SECONDS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?=Z$|[+-][0-9]{2}:[0-9]{2}$|$)"
 _TRUE = ["true", "t", "yes", "y", "1"]
 _FALSE = ["false", "f", "no", "n", "0"]
 
 
 def trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, _WS, "")
+    return F.trim(text, F.lit(_WS_CHARS))
+
+
+def _has_zone(t: Column) -> Column:
+    return t.endswith("Z") | (F.substring(t, -6, 1).isin("+", "-") & (F.substring(t, -3, 1) == ":"))
 
 
 def _timestamp_text(t: Column, with_zone: bool) -> Column:
-    date = F.regexp_extract(t, _TIMESTAMP, 1)
-    hhmm = F.regexp_extract(t, _TIMESTAMP, 2)
-    secs = F.regexp_extract(t, _TIMESTAMP, 3)
-    zone = F.regexp_extract(t, _TIMESTAMP, 5)
-    base = F.concat(date, F.lit("T"), hhmm, F.when(secs == "", F.lit(":00")).otherwise(secs))
-    if not with_zone:
-        return base
-    return F.concat(base, F.when(zone == "", F.lit("Z")).otherwise(zone))
+    full = F.regexp_replace(t, _NO_SECONDS, "$1:00")
+    if with_zone:
+        return F.when(_has_zone(t), full).otherwise(F.concat(full, F.lit("Z")))
+    return F.regexp_replace(full, r"(Z|[+-][0-9]{2}:[0-9]{2})$", "")
 
 
-def convert(text: Column, dt: T.DataType) -> Column:
-    """Convert a text column to ``dt``; NULL for NULL, empty or unconvertible text."""
-    if isinstance(dt, T.StringType):
-        return text
-    t = trimmed(text)
+def _convert_trimmed(t: Column, dt: T.DataType) -> Column:
+    """Conversion of already-trimmed text (empty text gives NULL through the shape test)."""
     if isinstance(dt, T.LongType):
         return F.when(t.rlike(_INTEGER), t.try_cast(T.LongType()))
     if isinstance(dt, T.DecimalType):
         return F.when(t.rlike(_DECIMAL), t.try_cast(dt))
     if isinstance(dt, T.DoubleType):
-        return F.when(t.rlike(_DECIMAL) | t.rlike(_FLOAT_SPECIAL), t.try_cast(T.DoubleType()))
+        return F.when(t.rlike(_FLOAT), t.try_cast(T.DoubleType()))
     if isinstance(dt, T.BooleanType):
         low = F.lower(t)
         return F.when(low.isin(_TRUE), F.lit(True)).when(low.isin(_FALSE), F.lit(False))
@@ -137,6 +137,13 @@ def convert(text: Column, dt: T.DataType) -> Column:
     raise ValueError(f"no conversion to {dt}")
 
 
+def convert(text: Column, dt: T.DataType) -> Column:
+    """Convert a text column to ``dt``; NULL for NULL, empty or unconvertible text."""
+    if isinstance(dt, T.StringType):
+        return text
+    return _convert_trimmed(trimmed(text), dt)
+
+
 def is_empty(text: Column) -> Column:
     """Text that is empty once surrounding white space is removed (converts to NULL)."""
     return text.isNotNull() & (trimmed(text) == "")
@@ -146,4 +153,5 @@ def conversion_failed(text: Column, dt: T.DataType) -> Column:
     """True when a non-empty ``text`` does not convert to ``dt`` (never for strings)."""
     if isinstance(dt, T.StringType):
         return F.lit(False)
-    return text.isNotNull() & (trimmed(text) != "") & convert(text, dt).isNull()
+    t = trimmed(text)
+    return F.coalesce((t != "") & _convert_trimmed(t, dt).isNull(), F.lit(False))

@@ -18,7 +18,14 @@ def split_fields(line: Column, delimiter: str) -> Column:
     Quotes, escapes and padding get no special treatment: ``1,a,`` gives ``[1, a]``,
     ``,,`` gives ``[]`` and ``1,"a,b",x`` gives ``[1, "a, b", x]``.
     """
-    parts = F.split(line, delimiter, -1)
+    return drop_trailing_empty(line, F.split(line, delimiter, -1))
+
+
+def drop_trailing_empty(line: Column, parts: Column) -> Column:
+    """``parts`` without its trailing empty strings; ``[""]`` for an empty line.
+
+    Callers that split once and refer to the parts several times should project the
+    split into its own column first, so it is evaluated once per line."""
     last = F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
     keep = F.coalesce(last, F.lit(0))
     return F.when(line == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, keep))

@@ -12,6 +12,7 @@ a large share of all lines. Joins against it therefore never rely on size estima
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,28 @@ def fits(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+_checked: list[DataFrame] = []
+
+
 def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame | None:
-    """``broadcast(df)`` when its row count is within the limit, else None."""
+    """``broadcast(df)`` when its row count is within the limit, else None.
+
+    The checked side is persisted first, so the work of counting it is reused by the
+    join; ``release_checked`` frees these caches when a load is done.
+    """
     spark = df.sparkSession
     limit = broadcast_row_limit(spark) if limit is None else limit
-    return F.broadcast(df) if fits(df, limit) else None
+    if limit <= 0:
+        return None
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _checked.append(kept)
+    return F.broadcast(kept) if fits(kept, limit) else None
+
+
+def release_checked() -> None:
+    """Unpersist every side cached by ``bounded_broadcast`` so far."""
+    while _checked:
+        _checked.pop().unpersist()
 
 
 def hot_keys(counts: DataFrame, key: str, rows_col: str, min_rows: int | None = None) -> DataFrame:

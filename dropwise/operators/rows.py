@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from dropwise.functions.conversions import conversion_failed, convert
 from dropwise.functions.jsontext import is_object, parse_strict, string_schema
-from dropwise.functions.text import split_fields
+from dropwise.functions.text import drop_trailing_empty
 from dropwise.sources.config import Source
 
 SHORT_ROW, BAD_JSON, BAD_VALUE = "short_row", "bad_json", "bad_value"
@@ -25,8 +25,9 @@ SHORT_ROW, BAD_JSON, BAD_VALUE = "short_row", "bad_json", "bad_value"
 def split_delimited(lines: DataFrame, delimiter: str, line: str = "line") -> DataFrame:
     """Add ``fields`` (split on the Java regex, trailing empty fields dropped) and
     ``n_fields``."""
-    return (lines.withColumn("fields", split_fields(F.col(line), delimiter))
-            .withColumn("n_fields", F.size("fields")))
+    return (lines.withColumn("_parts", F.split(F.col(line), delimiter, -1))
+            .withColumn("fields", drop_trailing_empty(F.col(line), F.col("_parts")))
+            .withColumn("n_fields", F.size("fields")).drop("_parts"))
 
 
 def bind_fields(fields: Column, names: list[str]) -> list[Column]:
@@ -76,8 +77,10 @@ def bind_lines(lines: DataFrame, sources: list[Source], line: str = "line") -> D
             values_pairs.append((cond, F.when(good, F.array(*[F.col(jcol).getField(n) for n in names]))))
             reason_pairs.append((cond, F.when(~good, F.lit(BAD_JSON))))
         else:
-            fields_pairs.append((cond, split_fields(src, s.delimiter)))
-    df = df.withColumn("fields", _chain(fields_pairs).cast(T.ArrayType(T.StringType())))
+            fields_pairs.append((cond, F.split(src, s.delimiter, -1)))
+    df = df.withColumn("_parts", _chain(fields_pairs).cast(T.ArrayType(T.StringType())))
+    df = df.withColumn("fields", F.when(F.col("_parts").isNotNull(), drop_trailing_empty(src, F.col("_parts"))))
+    df = df.drop("_parts")
     df = df.withColumn("n_fields", F.when(F.col("fields").isNotNull(), F.size("fields")))
     for s in sources:
         if not s.is_json:
@@ -114,8 +117,14 @@ def conform_lines(bound: DataFrame, sources: list[Source]) -> DataFrame:
     """Mark bound lines whose values fail conversion to the output types (``bad_value``);
     short rows and bad JSON keep their earlier reason."""
     key = F.col("source_key")
-    bad = _chain([(key == F.lit(s.key), value_failed(s, F.col("values"))) for s in sources])
-    return bound.withColumn("reason", F.coalesce(F.col("reason"), F.when(F.coalesce(bad, F.lit(False)), F.lit(BAD_VALUE))))
+    df = bound
+    # One column per source keeps each generated method small enough for the JIT.
+    names = []
+    for i, s in enumerate(sources):
+        df = df.withColumn(f"_bad{i}", F.when(key == F.lit(s.key), value_failed(s, F.col("values"))))
+        names.append(f"_bad{i}")
+    bad = F.coalesce(*[F.col(n) for n in names], F.lit(False)) if names else F.lit(False)
+    return df.withColumn("reason", F.coalesce(F.col("reason"), F.when(bad, F.lit(BAD_VALUE)))).drop(*names)
 
 
 def output_row(source: Source, values: Column | None = None) -> list[Column]:

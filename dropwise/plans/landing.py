@@ -100,7 +100,9 @@ class LoadFrames:
                      F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected")))
 
     def release(self) -> None:
+        from dropwise.operators.joins import release_checked
         self.bound.unpersist()
+        release_checked()
 
 
 def plan_load(notices: DataFrame, store, config: JobConfig, prefix: str = "",

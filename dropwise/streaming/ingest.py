@@ -11,6 +11,7 @@ attempt, and a new checkpoint never collides with an old one's loads.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dropwise.operators import sinks
+from dropwise.operators.rows import output_row
 from dropwise.plans.landing import QUARANTINE_SCHEMA, plan_load
 from dropwise.sources.config import JobConfig
 from dropwise.sources.objects import TableObjectStore
@@ -33,6 +35,7 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("rows_rejected", T.LongType()),
 ])
 
+WRITE_THREADS = 4
 QUARANTINE_TABLE = "_quarantine"
 REPORT_TABLE = "_load_report"
 
@@ -77,17 +80,22 @@ def load_batch(notices: DataFrame, store: TableObjectStore, config: JobConfig, t
     partitioned by a derived column, such as the notice's publication day.
     """
     frames = plan_load(notices, store, config, prefix)
+    writes = []
+    for s in config.sources:
+        rows = frames.accepted().filter(F.col("source_key") == s.key)
+        cols = output_row(s)
+        extra = (partition_by or {}).get(s.key)
+        if extra:
+            cols = cols + [extra[0].alias(extra[1].name)]
+        writes.append((rows.select(*cols), targets.table(s.table), f"{load_tag}:{s.key}"))
+    writes.append((frames.quarantine(), targets.quarantine, f"{load_tag}:quarantine"))
+    writes.append((frames.object_report(), targets.report, f"{load_tag}:report"))
     try:
-        for s in config.sources:
-            rows = frames.accepted().filter(F.col("source_key") == s.key)
-            from dropwise.operators.rows import output_row
-            cols = output_row(s)
-            extra = (partition_by or {}).get(s.key)
-            if extra:
-                cols = cols + [extra[0].alias(extra[1].name)]
-            sinks.append(rows.select(*cols), targets.table(s.table), f"{load_tag}:{s.key}")
-        sinks.append(frames.quarantine(), targets.quarantine, f"{load_tag}:quarantine")
-        sinks.append(frames.object_report(), targets.report, f"{load_tag}:report")
+        # The writes are independent (one table each), so they run as concurrent Spark
+        # jobs over the persisted batch; each commits its own load id.
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            for f in [pool.submit(sinks.append, df, loc, tag) for df, loc, tag in writes]:
+                f.result()
     finally:
         frames.release()
 
