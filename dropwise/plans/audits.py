@@ -228,3 +228,10 @@ def arrival_volume_anomalies(spark: SparkSession, tables_dir: str, k: float = 3.
     mad = float(series.agg(F.median(F.abs(F.col("messages") - F.lit(median)))).first()[0] or 0.0)
     return series.select("hour_start", "messages", F.lit(median).alias("median"), F.lit(mad).alias("mad"),
                          (F.abs(F.col("messages") - F.lit(median)) > F.lit(k * max(mad, 1.0))).alias("anomalous"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating this audit exactly.
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS deliveries, min(publish_time) AS publish_time
+FROM file_notices GROUP BY message_id HAVING count(*) >= 2
+"""
