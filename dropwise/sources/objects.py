@@ -17,6 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Most object paths a batch may list to prune the line scan by path.
+PRUNE_PATHS = 5_000
+
+
+def cluster_lines(lines: DataFrame, dest: str, partitions: int) -> None:
+    """Rewrite a line table clustered by (object_path, line_no): range partitions (a huge
+    object spans several), sorted within each file, so Parquet min/max statistics on
+    object_path let per-batch reads skip row groups."""
+    (lines.repartitionByRange(partitions, "object_path", "line_no")
+     .sortWithinPartitions("object_path", "line_no").write.parquet(dest))
+
+
 class TableObjectStore:
     """A store backed by an objects table and a lines table."""
 
@@ -65,9 +77,20 @@ class TableObjectStore:
         return match_objects(paths, self.catalog(), path)
 
     def read(self, files: DataFrame) -> DataFrame:
-        """Every line of each row's object (status file), once per row: ``line_no``, ``line``."""
+        """Every line of each row's object (status file), once per row: ``line_no``, ``line``.
+
+        When the batch names at most ``PRUNE_PATHS`` objects, the line scan is also
+        filtered by those paths; Parquet row-group statistics then skip the rest of a
+        table clustered by path (see ``cluster_lines``)."""
+        from dropwise.operators.joins import _checked
         from dropwise.operators.lines import delivered_lines
-        return delivered_lines(files, self.lines, self.catalog()).drop(*self.carry)
+        files = files.persist(StorageLevel.MEMORY_AND_DISK)
+        _checked.append(files)
+        listed = files.select("object_path").distinct().limit(PRUNE_PATHS + 1).collect()
+        lines = self.lines
+        if len(listed) <= PRUNE_PATHS:
+            lines = lines.filter(F.col("object_path").isin([r.object_path for r in listed]))
+        return delivered_lines(files, lines, self.catalog()).drop(*self.carry)
 
 
 class FileObjectStore:
