@@ -59,6 +59,14 @@ def release_checked() -> None:
         _checked.pop().unpersist()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores (a single
+    large row group, say) with a round-robin repartition; a no-op for inputs that are
+    already split finely, as large tables are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def hot_keys(counts: DataFrame, key: str, rows_col: str, min_rows: int | None = None) -> DataFrame:
     """Keys holding more than max(min_rows, total / (2 * shuffle partitions)) rows.
 

@@ -14,14 +14,15 @@ def filter_paths(paths: DataFrame, matcher: str, path: str = "path") -> DataFram
     return paths.filter(F.col(path).contains(F.lit(matcher)))
 
 
-def route(paths: DataFrame, routes: DataFrame, path: str = "path") -> DataFrame:
+def route(paths: DataFrame, routes: DataFrame, path: str = "path", bounded: bool = False) -> DataFrame:
     """Pair each path with every route whose ``pattern_matcher`` it contains: zero, one or
     many. Routes are independent (no first-match rule); an empty matcher takes every path.
 
     ``routes`` is configuration (one row per source), bounded by ``MAX_CONFIG_ROWS`` and
-    checked before it is broadcast; the path side is streamed without a shuffle.
+    checked before it is broadcast (``bounded`` when it was built from a configuration
+    already checked at load); the path side is streamed without a shuffle.
     """
-    if routes.limit(MAX_CONFIG_ROWS + 1).count() > MAX_CONFIG_ROWS:
+    if not bounded and routes.limit(MAX_CONFIG_ROWS + 1).count() > MAX_CONFIG_ROWS:
         raise ValueError("routes are configuration; too many to broadcast")
     r = F.broadcast(routes)
     return paths.join(r, F.col(path).contains(r["pattern_matcher"]), "inner").drop("pattern_matcher")

@@ -98,7 +98,7 @@ def typed_columns(source: Source, values: Column) -> list[tuple[str, T.DataType,
     idx = {n: i for i, n in enumerate(source.input_names)}
     out = []
     for c in source.output_schema.columns:
-        text = values.getItem(idx[c.name]) if c.name in idx else None
+        text = F.get(values, F.lit(idx[c.name])) if c.name in idx else None
         out.append((c.name, c.spark_type, text))
     return out
 

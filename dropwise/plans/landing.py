@@ -113,7 +113,7 @@ def plan_load(notices: DataFrame, store, config: JobConfig, prefix: str = "",
     spark = notices.sparkSession
     extracted = extract_object_path(notices, prefix)
     ok = extracted.filter(F.col("status") == OK).select("message_id", "publish_time", "path")
-    routed = route(ok, config.routes_frame(spark))
+    routed = route(ok, config.routes_frame(spark), bounded=True)
     matched = store.resolve(routed)
     files = matched.filter(F.col("status") == FILE).select(
         "message_id", "publish_time", "source_key", "output_table", "object_path", *store.carry)

@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Object catalogs of this session, keyed by the input files they were computed from, so
+# jobs over the same store share one per-object aggregate of the line table.
+_CATALOGS: dict = {}
+
 # Most object paths a batch may list to prune the line scan by path.
 PRUNE_PATHS = 5_000
 
@@ -33,8 +37,9 @@ class TableObjectStore:
     """A store backed by an objects table and a lines table."""
 
     def __init__(self, objects: DataFrame, lines: DataFrame):
+        from dropwise.operators.joins import spread
         self.objects = objects.select("object_path", "stored_time", "line_end", "final_newline")
-        self.lines = lines.select("object_path", "line_no", "line")
+        self.lines = spread(lines.select("object_path", "line_no", "line"))
         self._catalog: DataFrame | None = None
 
     @classmethod
@@ -48,11 +53,18 @@ class TableObjectStore:
         return self.lines.groupBy("object_path").agg(
             F.count(F.lit(1)).alias("line_rows"), F.max("line_no").alias("last_line_no"))
 
+    def _catalog_key(self) -> tuple:
+        return (tuple(sorted(self.objects.inputFiles())), tuple(sorted(self.lines.inputFiles())))
+
     def catalog(self) -> DataFrame:
         """One row per stored object: path, stored time, whether it is a folder
         placeholder, its line rows, and ``drop_line_no``, the line number of a last line
         that vanishes when read (set when the content has no final line end)."""
         if self._catalog is None:
+            key = self._catalog_key()
+            if key in _CATALOGS:
+                self._catalog = _CATALOGS[key]
+                return self._catalog
             stats = self.line_stats()
             cat = (self.objects.join(stats, "object_path", "left")
                    .select(
@@ -61,10 +73,12 @@ class TableObjectStore:
                        F.coalesce("line_rows", F.lit(0)).alias("line_rows"),
                        F.when(F.col("final_newline") == F.lit(False), F.col("last_line_no")).alias("drop_line_no")))
             self._catalog = cat.persist(StorageLevel.MEMORY_AND_DISK)
+            _CATALOGS[key] = self._catalog
         return self._catalog
 
     def release(self) -> None:
         if self._catalog is not None:
+            _CATALOGS.pop(self._catalog_key(), None)
             self._catalog.unpersist()
             self._catalog = None
 
