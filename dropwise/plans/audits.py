@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.functions.text import has_glob
-from dropwise.operators.joins import bounded_broadcast
 from dropwise.operators.paths import BAD_NOTIFICATION, OK, envelope_fields, extract_object_path
 from dropwise.operators.resolve import FILE, MISSING, match_objects, resolution_table
 from dropwise.operators.routing import route

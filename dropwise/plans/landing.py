@@ -45,9 +45,10 @@ class Landing:
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str) -> "Landing":
         apply_runtime_conf(spark)
+        from dropwise.operators.joins import spread
         return cls(
             spark,
-            read_notice_table(spark, f"{tables_dir}/file_notices.parquet"),
+            spread(read_notice_table(spark, f"{tables_dir}/file_notices.parquet")),
             TableObjectStore.from_tables(spark, tables_dir),
             spark.read.parquet(f"{tables_dir}/source_configs.parquet"),
             spark.read.parquet(f"{tables_dir}/schema_docs.parquet"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropwise.operators.resolve import FILE, MISSING
-from dropwise.plans.landing import MISSING_FILE, landing_load
+from dropwise.plans.landing import landing_load
 
 REASONS = ("short_row", "bad_json", "bad_value")
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from dropwise.functions.conversions import conversion_failed, convert, spark_type_expr
 from dropwise.functions.jsontext import is_object, parse_strict
-from dropwise.operators.lines import delivered_lines, rank_lines
+from dropwise.operators.lines import join_lines, object_lines_as_read
 from dropwise.operators.paths import OK, extract_object_path
 from dropwise.operators.resolve import FILE, match_objects
 from dropwise.operators.routing import filter_paths, route
@@ -56,7 +56,6 @@ def delivered_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     cat = landing.store.catalog()
     files = match_objects(_ok_paths(landing), cat).filter(F.col("status") == FILE)
     # Rank each needed object's lines once, then fan out to its deliveries.
-    from dropwise.operators.lines import object_lines_as_read, join_lines
     ranked = object_lines_as_read(files, landing.store.lines, cat)
     per_delivery = files.select("message_id", "object_path")
     out = join_lines(ranked, per_delivery, cat)

@@ -72,14 +72,29 @@ def create_targets(spark: SparkSession, config: JobConfig, targets: IngestTarget
     sinks.create_table(spark, targets.report, REPORT_SCHEMA)
 
 
+class RejectedInputError(RuntimeError):
+    """Raised in ``on_error="fail"`` mode when a batch holds an unloadable item."""
+
+
 def load_batch(notices: DataFrame, store: TableObjectStore, config: JobConfig, targets: IngestTargets,
-               load_tag: str, prefix: str = "", partition_by: dict | None = None) -> None:
+               load_tag: str, prefix: str = "", partition_by: dict | None = None,
+               on_error: str = "quarantine") -> None:
     """Load one batch of notices into the targets under ``load_tag`` (replay-safe).
 
     ``partition_by`` maps a source key to (column expression, field) for tables written
-    partitioned by a derived column, such as the notice's publication day.
+    partitioned by a derived column, such as the notice's publication day. With
+    ``on_error="fail"`` the batch fails on its first reject, before any table is written.
     """
     frames = plan_load(notices, store, config, prefix)
+    if on_error == "fail":
+        first = frames.quarantine().limit(1).collect()
+        if first:
+            frames.release()
+            r = first[0]
+            raise RejectedInputError(f"{r.reason} from message {r.message_id} (source {r.source_key}): "
+                                     f"{r.path or ''} {(r.raw or '')[:200]}")
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     writes = []
     for s in config.sources:
         rows = frames.accepted().filter(F.col("source_key") == s.key)
@@ -108,8 +123,10 @@ class IngestStream:
     """A foreachBatch ingest of a notice stream into per-source tables."""
 
     def __init__(self, spark: SparkSession, store: TableObjectStore, config: JobConfig, targets: IngestTargets,
-                 checkpoint: str, prefix: str = "", partition_by: dict | None = None):
+                 checkpoint: str, prefix: str = "", partition_by: dict | None = None,
+                 on_error: str = "quarantine"):
         config.require_valid()
+        self.on_error = on_error
         self.spark, self.store, self.config, self.targets = spark, store, config, targets
         self.checkpoint, self.prefix, self.partition_by = checkpoint, prefix, partition_by
         self._tag: str | None = None
@@ -119,7 +136,7 @@ class IngestStream:
         if self._tag is None:
             self._tag = _query_id(self.spark, self.checkpoint)
         load_batch(batch, self.store, self.config, self.targets, f"{self._tag}:{batch_id}", self.prefix,
-                   self.partition_by)
+                   self.partition_by, self.on_error)
         self.batches_run += 1
 
     def start(self, notices: DataFrame, available_now: bool = True) -> StreamingQuery:

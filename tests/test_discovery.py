@@ -37,7 +37,6 @@ def test_guess_covers_unrouted_objects(spark, sf001):
 def test_forecast_matches_brute_force(spark, sf001):
     got = forecast_hourly(spark, sf001).collect()
     n = pd.read_parquet(f"{sf001}/file_notices.parquet")
-    import sys
     import model
     n["path"] = n["body"].map(model.notice_path)
     n = n[n["path"].notna()].copy()

@@ -1,11 +1,10 @@
 """Column functions on small rows built here, odd ones included."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dropwise.functions.conversions import conversion_failed, convert, resolve_type, type_sql
 from dropwise.functions.text import glob_literal_dir, glob_to_regex, split_fields

@@ -108,3 +108,15 @@ def test_hourly_rollup_equals_batch(spark, landing_dir, inbox):
     exp = (n.groupBy(F.date_trunc("hour", "publish_time").alias("w"), "bucket")
            .agg(F.count(F.lit(1)), F.count_distinct("message_id")).collect())
     assert got == collections.Counter(tuple(r) for r in exp)
+
+
+def test_fail_mode_stops_before_writing(spark, landing_dir):
+    from dropwise.streaming.ingest import RejectedInputError, create_targets, load_batch
+    landing = Landing.from_dir(spark, landing_dir)
+    config = landing.config()
+    targets = IngestTargets(_scratch("wh"))
+    create_targets(spark, config, targets)
+    with pytest.raises(RejectedInputError):
+        load_batch(landing.notices, landing.store, config, targets, "fail-test", on_error="fail")
+    assert sinks.read_table(spark, targets.quarantine).count() == 0
+    assert all(sinks.read_table(spark, targets.table(s.table)).count() == 0 for s in config.sources)
