@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dropwise.operators import sinks
 from dropwise.operators.rows import output_row
 from dropwise.plans.landing import QUARANTINE_SCHEMA, plan_load
+from dropwise.session import apply_runtime_conf
 from dropwise.sources.config import JobConfig
 from dropwise.sources.objects import TableObjectStore
 
@@ -78,12 +79,14 @@ class RejectedInputError(RuntimeError):
 
 def load_batch(notices: DataFrame, store: TableObjectStore, config: JobConfig, targets: IngestTargets,
                load_tag: str, prefix: str = "", partition_by: dict | None = None,
-               on_error: str = "quarantine") -> None:
+               on_error: str = "quarantine", rollups: dict | None = None) -> None:
     """Load one batch of notices into the targets under ``load_tag`` (replay-safe).
 
     ``partition_by`` maps a source key to (column expression, field) for tables written
     partitioned by a derived column, such as the notice's publication day. With
     ``on_error="fail"`` the batch fails on its first reject, before any table is written.
+    ``rollups`` maps a source key to (location, schema, partial) for reports rolled up from
+    the rows this batch appends to that source's table, written under the same load tag.
     """
     frames = plan_load(notices, store, config, prefix)
     if on_error == "fail":
@@ -102,7 +105,11 @@ def load_batch(notices: DataFrame, store: TableObjectStore, config: JobConfig, t
         extra = (partition_by or {}).get(s.key)
         if extra:
             cols = cols + [extra[0].alias(extra[1].name)]
-        writes.append((rows.select(*cols), targets.table(s.table), f"{load_tag}:{s.key}"))
+        typed = rows.select(*cols)
+        writes.append((typed, targets.table(s.table), f"{load_tag}:{s.key}"))
+        for loc, schema, partial in ([(rollups or {}).get(s.key)] if (rollups or {}).get(s.key) else []):
+            sinks.create_table(notices.sparkSession, loc, schema)
+            writes.append((partial(typed), loc, f"{load_tag}:{s.key}:rollup"))
     writes.append((frames.quarantine(), targets.quarantine, f"{load_tag}:quarantine"))
     writes.append((frames.object_report(), targets.report, f"{load_tag}:report"))
     try:
@@ -124,9 +131,10 @@ class IngestStream:
 
     def __init__(self, spark: SparkSession, store: TableObjectStore, config: JobConfig, targets: IngestTargets,
                  checkpoint: str, prefix: str = "", partition_by: dict | None = None,
-                 on_error: str = "quarantine"):
+                 on_error: str = "quarantine", rollups: dict | None = None):
         config.require_valid()
         self.on_error = on_error
+        self.rollups = rollups
         self.spark, self.store, self.config, self.targets = spark, store, config, targets
         self.checkpoint, self.prefix, self.partition_by = checkpoint, prefix, partition_by
         self._tag: str | None = None
@@ -136,10 +144,11 @@ class IngestStream:
         if self._tag is None:
             self._tag = _query_id(self.spark, self.checkpoint)
         load_batch(batch, self.store, self.config, self.targets, f"{self._tag}:{batch_id}", self.prefix,
-                   self.partition_by, self.on_error)
+                   self.partition_by, self.on_error, self.rollups)
         self.batches_run += 1
 
     def start(self, notices: DataFrame, available_now: bool = True) -> StreamingQuery:
+        apply_runtime_conf(self.spark)
         create_targets(self.spark, self.config, self.targets, self.partition_by)
         writer = (notices.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", self.checkpoint))

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dropwise.operators import sinks
 from dropwise.operators.paths import OK, extract_object_path
+from dropwise.session import apply_runtime_conf
 
 
 class RollupStream:
@@ -40,6 +41,7 @@ class RollupStream:
         sinks.append(self.partial(batch), self.location, f"{self._tag}:{batch_id}:{self.label}", self.schema)
 
     def start(self, stream: DataFrame) -> StreamingQuery:
+        apply_runtime_conf(self.spark)
         sinks.create_table(self.spark, self.location, self.schema)
         return (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
                 .trigger(availableNow=True).start())
