@@ -74,7 +74,10 @@ def hot_keys(counts: DataFrame, key: str, rows_col: str, min_rows: int | None =
     result is safe to broadcast.
     """
     spark = counts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        parts = spark.sparkContext.defaultParallelism
     total = counts.agg(F.sum(rows_col)).first()[0] or 0
     floor_rows = int(spark.conf.get("dropwise.hotKeyMinRows", "0")) if min_rows is None else min_rows
     threshold = max(floor_rows, total // (2 * parts), 1)
