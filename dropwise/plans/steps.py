@@ -62,7 +62,7 @@ def delivered_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("message_id", "object_path", "position", "line")
 
 
-def _routed_lines(landing: Landing, sources: list[Source]) -> DataFrame:
+def lines_by_source(landing: Landing, sources: list[Source]) -> DataFrame:
     """Every line of object_lines, each once, paired with each given source whose
     matcher its object path contains (a broadcast of the bounded source list)."""
     routes = landing.spark.createDataFrame([(s.key, s.matcher) for s in sources],
@@ -74,7 +74,7 @@ def split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every routed line split on its delimited source's pattern."""
     landing = Landing.from_dir(spark, tables_dir)
     delimited = [s for s in landing.config().sources if not s.is_json]
-    routed = _routed_lines(landing, delimited)
+    routed = lines_by_source(landing, delimited)
     parts = []
     for s in delimited:
         one = routed.filter(F.col("source_key") == s.key)
@@ -89,7 +89,7 @@ def bound_rows(spark: SparkSession, tables_dir: str, source_key: str = "PERSON_F
     """One source's lines bound by position to its input schema (short lines left out)."""
     landing = Landing.from_dir(spark, tables_dir)
     s = landing.config().source(source_key)
-    lines = _routed_lines(landing, [s])
+    lines = lines_by_source(landing, [s])
     split = split_delimited(lines, s.delimiter)
     k = len(s.input_names)
     return split.filter(F.col("n_fields") >= k).select("object_path", "line_no", *bind_fields(F.col("fields"), s.input_names))
@@ -99,7 +99,7 @@ def json_rows(spark: SparkSession, tables_dir: str, source_key: str = "DEVICE_FE
     """A json source's lines parsed into its input columns as text, with ``bad_json``."""
     landing = Landing.from_dir(spark, tables_dir)
     s = landing.config().source(source_key)
-    lines = _routed_lines(landing, [s])
+    lines = lines_by_source(landing, [s])
     return json_columns(lines, s.input_names).select("object_path", "line_no", *s.input_names, "bad_json")
 
 
@@ -108,7 +108,7 @@ def conformed_rows(spark: SparkSession, tables_dir: str, source_key: str = "LEDG
     when any value fails (that column is then NULL)."""
     landing = Landing.from_dir(spark, tables_dir)
     s = landing.config().source(source_key)
-    lines = _routed_lines(landing, [s])
+    lines = lines_by_source(landing, [s])
     split = split_delimited(lines, s.delimiter)
     k = len(s.input_names)
     bound = split.filter(F.col("n_fields") >= k).select(
