@@ -103,6 +103,7 @@ class LoadFrames:
     def release(self) -> None:
         from dropwise.operators.joins import release_checked
         self.bound.unpersist()
+        self.matched.unpersist()
         release_checked()
 
 
@@ -116,6 +117,9 @@ def plan_load(notices: DataFrame, store, config: JobConfig, prefix: str = "",
     ok = extracted.filter(F.col("status") == OK).select("message_id", "publish_time", "path")
     routed = route(ok, config.routes_frame(spark), bounded=True)
     matched = store.resolve(routed)
+    if persist:
+        # Reused by the line read, the quarantine (missing files) and reconciliation.
+        matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
     files = matched.filter(F.col("status") == FILE).select(
         "message_id", "publish_time", "source_key", "output_table", "object_path", *store.carry)
     lines = store.read(files)
