@@ -120,3 +120,27 @@ def test_fail_mode_stops_before_writing(spark, landing_dir):
         load_batch(landing.notices, landing.store, config, targets, "fail-test", on_error="fail")
     assert sinks.read_table(spark, targets.quarantine).count() == 0
     assert all(sinks.read_table(spark, targets.table(s.table)).count() == 0 for s in config.sources)
+
+
+def test_shared_table_and_earlier_checkpoint_rows_survive(spark, landing_dir, inbox):
+    import dataclasses
+    from dropwise.sources.config import JobConfig
+    landing = Landing.from_dir(spark, landing_dir)
+    cfg = landing.config()
+    person = cfg.source("PERSON_FEED")
+    # A second, made-up source writing to the same table through a narrower matcher.
+    twin = dataclasses.replace(person, key="PERSON_B", matcher="company-b/person")
+    config = JobConfig((person, twin), cfg.schemas)
+    targets = IngestTargets(_scratch("wh"))
+    first = IngestStream(spark, landing.store, config, targets, _scratch("ck"))
+    run_to_end(first.start(read_notice_stream(spark, inbox, 2)))
+    table = targets.table(person.table)
+    frames = plan_load(landing.notices, landing.store, config)
+    per_source = {r.source_key: r["count"] for r in frames.accepted().groupBy("source_key").count().collect()}
+    frames.release()
+    assert per_source.get("PERSON_B", 0) > 0
+    once = sinks.read_table(spark, table).count()
+    assert once == per_source["PERSON_FEED"] + per_source["PERSON_B"]
+    second = IngestStream(spark, landing.store, config, targets, _scratch("ck"))
+    run_to_end(second.start(read_notice_stream(spark, inbox, 2)))
+    assert sinks.read_table(spark, table).count() == 2 * once
