@@ -155,6 +155,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), linked).alias("component_id"))
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The rows, with all their columns, of the text with the smallest doc_id of each component.
+
+    Of rows that share a doc_id one stays. Rows without a doc_id all stay.
+    """
+    found = near_duplicates(documents).where(F.col("doc_id") == F.col("component_id"))
+    kept = settled(found.groupBy("doc_id").agg(F.count("*").alias("n")), "kept")
+    single = documents.join(kept.where("n = 1"), "doc_id", "left_semi")
+    several = documents.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.union(several).union(documents.where(F.col("doc_id").isNull()))
+
+
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -102,6 +102,13 @@ def balanced_weights() -> list[Column]:
     return [F.sqrt("tokens")] * len(LEVELS)
 
 
+def mixed_rows(documents: DataFrame) -> DataFrame:
+    """A balanced mixture of the corpus's own size: the documents' rows, as often as it takes them."""
+    taken = select_mixture(with_domain(documents), balanced_weights(), F.sum("tokens"))
+    repeated = taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select(documents.columns)
+
+
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """The documents that a balanced mixture of the corpus's own size takes."""
     documents = with_domain(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -175,6 +175,12 @@ def contamination(index: DataFrame, benchmark: DataFrame) -> DataFrame:
     return index.mapInArrow(judge, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that aren't contaminated. Rows without a doc_id stay."""
+    found = contamination(settled(build(documents), "phrase-index"), benchmark)
+    return documents.join(settled(found.where("contaminated").select("doc_id"), "contaminated"), "doc_id", "left_anti").select(documents.columns)
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Coverage of every document by the benchmark."""
     index = settled(build(spark.read.parquet(f"{tables}/documents.parquet")), "phrase-index")

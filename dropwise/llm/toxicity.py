@@ -234,6 +234,19 @@ def score(documents: DataFrame, network: Network) -> DataFrame:
         rate, "doc_id long, held_out boolean, score double, predicted int")
 
 
+def without_toxic(documents: DataFrame, network: Network) -> DataFrame:
+    """The rows, with all their columns, whose text isn't predicted toxic."""
+    shared = documents.sparkSession.sparkContext.broadcast(network.p)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, own = WordHasher(NOT_ALPHANUMERIC), Network(shared.value["table"])
+        own.p = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(own, batch.column("text"), hasher) < THRESHOLD))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
