@@ -14,9 +14,10 @@ shingles instead, and pivots are chosen inside:
    many texts share don't bring them together. Each such shingle is a region.
 4. A region's pivot is its most central text. Texts within 0.2 of it are its cell and linked
    through it, so copies need no pairs among themselves.
-5. Texts of a region that are still in different components are compared if they can be linked:
-   by the triangle inequality their distances from the pivot differ by at most 0.2, and the
-   shingles that each shares with any other text must suffice.
+5. Texts of regions that still hold several components are joined once more by their whole sets,
+   rarest shingles first. Two of them are compared if enough of both sets comes after the first
+   shingle they share, and if the triangle inequality allows a link: their distances from a
+   common nearest pivot differ by at most 0.2.
 
 Every link is confirmed on the whole sets.
 """
@@ -119,20 +120,20 @@ def node_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     cells = components(links)
     found = found.join(cells, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = found.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    found = settled(found.join(several.select("shingle"), "shingle"), "regions")
-    shingles = sets.select("node", F.explode("shingles").alias("s"))
-    common = shingles.groupBy("s").count().where(F.col("count") > 1).select("s")
-    left = found.select("node").distinct()
-    shared = shingles.join(left, "node", "left_semi").join(common, "s").groupBy("node").agg(F.count("*").alias("k"))
-    distance = spokes.select(F.col("x").alias("node"), F.col("y").alias("pivot"), "distance")
-    # a link needs an overlap of at least 4/9 of both sizes; the smallest partner has 4/5 of n
-    able = found.drop("shared").join(shared, "node").where(9 * F.col("k") >= 4 * (F.col("n") + F.ceil(F.col("n") * 4 / 5)))
-    able = able.join(distance, ["node", "pivot"], "left").withColumn("distance", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("distance")))
-    able = settled(able.select("shingle", "node", "n", "k", "component", "distance"), "regions")
-    x, y = able.alias("x"), able.alias("y")
+    left = settled(found.join(several.select("shingle"), "shingle").select("node", "n", "component").distinct(), "left")
+    home = spokes.groupBy(F.col("x").alias("node")).agg(F.min(F.struct("distance", "y")).alias("home"))
+    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    own = Window.partitionBy("node")
+    ranked = shingles.join(left, "node").join(common, "shingle").withColumn(
+        "place", F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle")))
+    ranked = settled(ranked.where(F.col("place") <= F.floor(F.col("n") / 5) + 1).join(home, "node", "left"), "ranked")
+    x, y = ranked.alias("x"), ranked.alias("y")
+    # the first shingle that two sets share leaves only what comes after it for the rest of the overlap
+    overlap = 1 + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    apart = (F.col("x.home.y") == F.col("y.home.y")) & (F.abs(F.col("x.home.distance") - F.col("y.home.distance")) > 0.2 + 1e-9)
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-                   & similar_size(F.col("x.n"), F.col("y.n")) & (9 * F.least("x.k", "y.k") >= 4 * (F.col("x.n") + F.col("y.n")))
-                   & F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) <= 0.2 + 1e-9, F.lit(True)))
+                   & similar_size(F.col("x.n"), F.col("y.n")) & (9 * overlap >= 4 * (F.col("x.n") + F.col("y.n"))) & ~F.coalesce(apart, F.lit(False)))
     more = overlaps(pairs.select(F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct(), sets)
     return links.union(more.where("linked").select("x", "y"))
 
