@@ -27,9 +27,9 @@ from .tables import settled
 from .words import WordHasher, mix, text_blocks
 
 LENGTH, ANCHOR = 200, 50
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 #: An anchor with more different blocks is handled by counting.
-SHARD_BLOCKS = 20_000
+SHARD_BLOCKS = 4_000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -103,7 +103,7 @@ def repeated_starts(pieces: list[bytes]) -> list[np.ndarray]:
     ends = np.cumsum([len(p) + 1 for p in pieces])
     text[ends - 1] = 0
     order = suffix_array(text, LENGTH)
-    common = permuted_common_prefixes(text, order, LENGTH)
+    common = permuted_common_prefixes(text, order, LENGTH, 20)
     inside = np.zeros(len(text), bool)
     for end, piece in zip(ends.tolist(), pieces):
         inside[end - 1 - len(piece):end - LENGTH] = True
@@ -116,16 +116,17 @@ def repeated_starts(pieces: list[bytes]) -> list[np.ndarray]:
 
 
 def sorted_shards(parts: DataFrame) -> DataFrame:
-    """anchor, block and start (within the block) of repeated strings among different blocks."""
+    """anchor, block, start and stop (within the block) of runs of repeated strings among different
+    blocks."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def found() -> pa.RecordBatch:
-            starts = [np.flatnonzero(r) for r in repeated_starts([h[2] for h in held])]
-            count = [len(s) for s in starts]
+            edges = [np.flatnonzero(np.diff(np.concatenate(([0], r, [0])))) for r in repeated_starts([h[2] for h in held])]
+            count, edges = [len(e) // 2 for e in edges], np.concatenate(edges).astype(np.int64)
             return pa.RecordBatch.from_arrays(
-                [*(pa.array(np.repeat(np.array([h[i] for h in held], np.int64), count)) for i in (0, 1)), pa.array(np.concatenate(starts).astype(np.int64))],
-                ["anchor", "block", "start"])
+                [*(pa.array(np.repeat(np.array([h[i] for h in held], np.int64), count)) for i in (0, 1)), pa.array(edges[::2]), pa.array(edges[1::2] - 1)],
+                ["anchor", "block", "start", "stop"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -137,7 +138,7 @@ def sorted_shards(parts: DataFrame) -> DataFrame:
         if held:
             yield found()
 
-    return parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "anchor long, block long, start long")
+    return parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "anchor long, block long, start long, stop long")
 
 
 def counted(parts: DataFrame) -> DataFrame:
@@ -145,7 +146,8 @@ def counted(parts: DataFrame) -> DataFrame:
     strings = parts.select("anchor", "block", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.length("bytes") - LENGTH + 1), lambda i: F.xxhash64(F.substring("bytes", i, F.lit(LENGTH))))).alias("start", "string"))
     often = strings.groupBy("anchor", "string").count().where(F.col("count") > 1)
-    return strings.join(often, ["anchor", "string"]).select("anchor", "block", F.col("start").cast("long").alias("start"))
+    return strings.join(often, ["anchor", "string"]).select(
+        "anchor", "block", F.col("start").cast("long").alias("start"), F.col("start").cast("long").alias("stop"))
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     few, many = F.col("kinds") <= SHARD_BLOCKS, F.col("kinds") > SHARD_BLOCKS
     single = sorted_shards(parts.where(few).select("anchor", "block", "bytes")).union(counted(parts.where(many)))
     single = shared.where("low = high").join(single, ["anchor", "block"])
-    return whole.union(single.select("text_key", F.col("first") + F.col("start"), F.col("first") + F.col("start")))
+    return whole.union(single.select("text_key", F.col("first") + F.col("start"), F.col("first") + F.col("stop")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

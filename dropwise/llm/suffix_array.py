@@ -101,17 +101,20 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return induce(text, larger, leftmost[np.argsort(name, kind="stable")])
 
 
-def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, limit: int, step: int = 1) -> np.ndarray:
     """For each position in the text, the length of the prefix that its suffix shares with the one
-    before it in the order, up to `limit`."""
+    before it in the order, in whole steps and up to `limit`."""
     common = np.zeros(len(text), np.int64)
     a, b = order[1:], order[:-1]
-    padded = np.concatenate([text, np.arange(-1, -limit - 9, -1)]).astype(np.int16)
-    eight = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    for k in range(0, limit, 8):
-        same = np.logical_and.accumulate(eight[a + k] == eight[b + k], axis=1).sum(1)
-        common[a] = np.minimum(k + same, limit)
-        a, b = a[same == 8], b[same == 8]
+    padded = np.concatenate([text, np.arange(-1, -limit - step - 1, -1)]).astype(np.uint64)
+    runs = np.zeros(len(padded) - step + 1, np.uint64)  # a hash of the next `step` symbols
+    for k in range(step):
+        runs = (runs + padded[k:k + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(29)
+    for k in range(0, limit, step):
+        same = runs[a + k] == runs[b + k]
+        a, b = a[same], b[same]
         if not len(a):
             break
+        common[a] = k + step
     return common
