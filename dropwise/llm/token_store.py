@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_folder
 
 SHARD_TOKENS = 1 << 21
-MEMO_WORDS = 400_000
+MEMO_WORDS = 800_000
 
 
 class EliasFano:
@@ -89,13 +89,15 @@ class Encoder:
     UNSAFE = re.compile(r"\s ")
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-        self.tokenizer, plan = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+        import tokenizers
+        self.tokenizer, plan = tokenizers.Tokenizer.from_str(tokenizer), json.loads(tokenizer)
         step = plan.get("pre_tokenizer") or {}
         self.cuts = (plan.get("normalizer") is None and step.get("type") == "ByteLevel" and step.get("use_regex", True)
                      and not step.get("add_prefix_space") and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in plan["added_tokens"]))
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
+        # This code reaches executors by value, anew for each task. What is to outlive a task in its
+        # worker process therefore hangs on an installed module.
+        self.known: dict[str, bytes] = vars(tokenizers).setdefault("encoded_words", {}).setdefault(tokenizer, {})
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
