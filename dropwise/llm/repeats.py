@@ -27,9 +27,9 @@ from .tables import settled
 from .words import WordHasher, mix, text_blocks
 
 LENGTH, ANCHOR = 200, 50
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 #: An anchor with more different blocks is handled by counting.
-SHARD_BLOCKS = 4_000
+SHARD_BLOCKS = 1_000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -51,6 +51,14 @@ def byte_hasher() -> WordHasher:
     return hasher
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that stay small as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            columns = [pa.concat_arrays([c.slice(at, rows)]) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+
 def blocks(texts: DataFrame) -> DataFrame:
     """anchor, block (a hash of its bytes), place, text_key, first (byte) and starts (number of
     strings) of all blocks. texts: text_key and text."""
@@ -85,7 +93,7 @@ def blocks(texts: DataFrame) -> DataFrame:
 def block_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """anchor, block and bytes of the wanted blocks."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for text, items in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode()
@@ -180,16 +188,17 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ranges = ranges.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            result = []
-            for text, copies, ranges in zip(*(c.to_pylist() for c in batch.columns[1:])):
+        for batch in small(batches):
+            result, ranges = [], batch.column(3)
+            edges = ranges.offsets.to_pylist()
+            first, last = (ranges.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for text, copies, a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), edges, edges[1:]):
                 data = np.frombuffer(text.encode(), np.uint8)
                 cover = np.zeros(len(data) + 1, np.int64)
                 if copies > 1 and len(data) >= LENGTH:
                     cover[[0, -1]] = 1, -1
-                for r in ranges or ():
-                    cover[r["first"]] += 1
-                    cover[r["last"] + LENGTH] -= 1
+                np.add.at(cover, first[a:b], 1)
+                np.add.at(cover, last[a:b] + LENGTH, -1)
                 gone = np.cumsum(cover)[:-1] > 0
                 spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
                 result.append((len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
