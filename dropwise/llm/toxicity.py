@@ -69,9 +69,10 @@ class Network:
                   "out": draw(2 * HIDDEN, 1)[:, 0], "bias": np.zeros(1, np.float32)}
 
     def embed(self, inputs: np.ndarray) -> np.ndarray:
-        total = self.p["table"][inputs[:, 0]]
-        for k in range(1, PER_WORD):
-            total += self.p["table"][inputs[:, k]]
+        total = np.zeros((len(inputs), WIDTH), self.p["table"].dtype)
+        for at in range(0, len(inputs), 1 << 14):
+            for k in range(PER_WORD):
+                total[at:at + (1 << 14)] += self.p["table"][inputs[at:at + (1 << 14), k]]
         return total
 
     def forward(self, x: np.ndarray, mask: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
