@@ -12,11 +12,13 @@ whole texts, each pass trains on the window that speaks most for toxicity in eac
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .labelled import held_out, training_sample
 from .words import NOT_ALPHANUMERIC, WordHasher, text_blocks
@@ -197,10 +199,19 @@ def fit(texts: pa.Array, label: np.ndarray, passes: int = 8, batch: int = 128, r
 
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Network:
-    """Train on at most `rows` labelled documents, which the driver gets."""
-    found = training_sample(documents, labels, "toxic", rows).toPandas()
-    found = found.assign(text=found.text.fillna("")).sort_values(["text", "label"])
-    return fit(pa.array(found.text, pa.string()), found.label.to_numpy().astype(np.int64))
+    """Train on at most `rows` labelled documents, in one task; the driver gets the parameters."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("label", pa.int32())]))
+        found = found.sort_by([("text", "ascending"), ("label", "ascending")])
+        network = fit(found["text"].combine_chunks(), found["label"].to_numpy().astype(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network.p)], pa.binary())], ["parameters"])
+
+    sample = training_sample(documents, labels, "toxic", rows).select(F.coalesce("text", F.lit("")).alias("text"), "label")
+    found = sample.repartition(1).mapInArrow(learn, "parameters binary").collect()
+    network = fit(pa.array([], pa.string()), np.zeros(0, np.int64))
+    if found:
+        network.p = pickle.loads(found[0].parameters)
+    return network
 
 
 def score_texts(network: Network, texts: pa.Array, hasher: WordHasher) -> np.ndarray:
