@@ -27,7 +27,7 @@ from .tables import settled
 from .words import WordHasher, mix, text_blocks
 
 LENGTH, ANCHOR = 200, 50
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 18
 #: An anchor with more different blocks is handled by counting.
 SHARD_BLOCKS = 1_000
 
