@@ -201,9 +201,8 @@ def fit(texts: pa.Array, label: np.ndarray, passes: int = 8, batch: int = 128, r
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Network:
     """Train on at most `rows` labelled documents, in one task; the driver gets the parameters."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("label", pa.int32())]))
-        found = found.sort_by([("text", "ascending"), ("label", "ascending")])
-        network = fit(found["text"].combine_chunks(), found["label"].to_numpy().astype(np.int64))
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        network = fit(pa.array([text for text, _ in rows], pa.string()), np.array([label for _, label in rows], np.int64))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network.p)], pa.binary())], ["parameters"])
 
     sample = training_sample(documents, labels, "toxic", rows).select(F.coalesce("text", F.lit("")).alias("text"), "label")
