@@ -51,7 +51,7 @@ def resolve_type(type_name: str | None) -> T.DataType | None:
     """The Spark type for a schema type name, or None when the name is not accepted."""
     if not isinstance(type_name, str):
         return None
-    name = type_name.strip().lower()
+    name = type_name.lower()
     if name in SIMPLE_TYPES:
         return SIMPLE_TYPES[name]
     m = _DECIMAL_NAME.match(name)
@@ -73,7 +73,7 @@ def type_sql(dt: T.DataType | None) -> str | None:
 
 def spark_type_expr(type_name: Column) -> Column:
     """Column version of ``type_sql(resolve_type(name))`` for use over schema tables."""
-    name = F.lower(F.trim(type_name))
+    name = F.lower(type_name)
     out = F.lit(None).cast("string")
     branches = None
     for key, dt in SIMPLE_TYPES.items():
@@ -91,7 +91,7 @@ def spark_type_expr(type_name: Column) -> Column:
 _WS_CHARS = " \t\n\x0b\f\r"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_FLOAT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$|^(?i:nan|[+-]?inf(inity)?)$"
+_FLOAT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$|^(?i:nan|[+-]?infinity)$"
 _DATE = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 # hh:mm directly followed by a zone or the end: seconds are missing.

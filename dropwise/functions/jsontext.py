@@ -1,9 +1,9 @@
 """Strict JSON helpers built on ``from_json``.
 
-Spark's JSON reader is lenient in two ways that matter here: it accepts single-quoted
-strings and NaN unless told otherwise, and it ignores text after the first complete value.
-``strict_object`` closes both gaps: the text must look like one object (only JSON white
-space around the braces) and parse without a corrupt-record marker.
+Spark's JSON reader differs in three ways that matter here: it accepts single-quoted strings
+and NaN unless told otherwise, it ignores text after the first complete value, and it rewrites
+numbers (``1.50`` reads as ``1.5``). ``parse_strict`` and ``is_object`` close the first two
+gaps, ``numbers_as_written`` and ``member`` the third.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ STRICT_OPTIONS = {
 # One object, optional JSON white space (space, tab, CR, LF) around it.
 OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
 
+# A number outside strings, with all that stands between it and the number before.
+NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Numbers that the reader may write in another way, and what its own numbers look like.
+REWRITTEN = r"-0|[0-9][.eE]"
+READ_NUMBER = r'^"?-?(?:[0-9.]+(?:E-?[0-9]+)?|Infinity)"?$'
+
 
 def with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
@@ -41,15 +47,45 @@ def parse_strict(text: Column, schema: T.StructType) -> Column:
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object; ``parsed`` comes from ``parse_strict``."""
+    """True when ``text`` is exactly one JSON object; ``parsed`` comes from ``parse_strict``.
+
+    Text after the object breaks an array or an object around it: what closes the one early
+    can't close the other.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     return (
         text.isNotNull()
         & text.rlike(OBJECT_SHAPE)
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
+        & F.coalesce(in_array, F.lit(False))
+        & in_object
     )
 
 
+def _at(parsed: Column, path: tuple[str, ...]) -> Column:
+    for name in path:
+        parsed = parsed.getField(name)
+    return parsed
+
+
+def numbers_as_written(text: Column, schema: T.StructType, parsed: Column, *paths: tuple[str, ...]) -> Column:
+    """``text`` parsed once more with its numbers in quotes, where a member at one of ``paths``
+    is a number that the reader may have rewritten; NULL elsewhere."""
+    number = F.lit(False)
+    for path in paths:
+        number = number | F.coalesce(_at(parsed, path).rlike(READ_NUMBER), F.lit(False))
+    quoted = F.regexp_replace(text, NUMBER, '$1"$2"')
+    return F.when(number & text.rlike(REWRITTEN), F.from_json(quoted, schema, STRICT_OPTIONS))
+
+
+def member(parsed: Column, written: Column, *path: str) -> Column:
+    """The text of a member: numbers as written, objects and arrays as the reader gives them."""
+    plain = _at(parsed, path)
+    return F.when(plain.rlike(READ_NUMBER), F.coalesce(_at(written, path), plain)).otherwise(plain)
+
+
 def string_schema(names: list[str]) -> T.StructType:
     """A struct of text fields: JSON strings give their decoded text, numbers and booleans
     their JSON text, objects and arrays their compact JSON text."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,16 @@ def drop_trailing_empty(line: Column, parts: Column) -> Column:
     return F.when(line == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, keep))
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with new columns that a later filter on them does not compute again.
+
+    Spark moves a filter below the projection before it and repeats the projection's
+    expressions there, which multiplies costly ones. It does not move a filter below a
+    generator, so the columns come from one that gives a single row."""
+    made = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select("*", F.inline(F.array(made)))
+
+
 def has_glob(path: Column) -> Column:
     return path.rlike(GLOB_CHARS)
 

@@ -3,8 +3,8 @@
 The big table in this domain is the line table; one object (a full export, say) may hold
 a large share of all lines. Joins against it therefore never rely on size estimates:
 
-* ``bounded_broadcast``: broadcast a side only after counting that it holds at most
-  ``limit`` rows; callers fall back to a shuffle join beyond it.
+* ``bounded_broadcast``: broadcast a side only after measuring that it holds at most
+  ``limit`` bytes; callers fall back to a shuffle join beyond it.
 * ``salted_join``: a shuffle join on a key where a bounded list of hot keys is spread
   over ``buckets`` salt values on the big side and replicated on the small side, so no
   single task receives a hot key's rows.
@@ -12,51 +12,40 @@ a large share of all lines. Joins against it therefore never rely on size estima
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from dropwise.session import settled
+
+DEFAULT_BROADCAST_BYTES = 64 << 20
 DEFAULT_SALT_BUCKETS = 32
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get("dropwise.broadcastRowLimit", str(DEFAULT_BROADCAST_ROWS)))
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get("dropwise.broadcastBytes", str(DEFAULT_BROADCAST_BYTES)))
 
 
 def salt_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("dropwise.saltBuckets", str(DEFAULT_SALT_BUCKETS)))
 
 
-def fits(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` holds at most ``limit`` rows (stops counting past the limit)."""
-    if limit <= 0:
-        return False
-    return df.limit(limit + 1).count() <= limit
-
-
-_checked: list[DataFrame] = []
+def text_bytes(df: DataFrame) -> int:
+    """The size of all rows written as JSON text."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
 def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame | None:
-    """``broadcast(df)`` when its row count is within the limit, else None.
+    """``broadcast(df)`` when the size of its rows is within the limit, else None.
 
-    The checked side is persisted first, so the work of counting it is reused by the
-    join; ``release_checked`` frees these caches when a load is done.
+    The side is written to the shared work folder first, so the join reuses the work of
+    measuring it and no cache has to be released.
     """
     spark = df.sparkSession
-    limit = broadcast_row_limit(spark) if limit is None else limit
+    limit = broadcast_byte_limit(spark) if limit is None else limit
     if limit <= 0:
         return None
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _checked.append(kept)
-    return F.broadcast(kept) if fits(kept, limit) else None
-
-
-def release_checked() -> None:
-    """Unpersist every side cached by ``bounded_broadcast`` so far."""
-    while _checked:
-        _checked.pop().unpersist()
+    kept = settled(df, "join-side")
+    return F.broadcast(kept) if text_bytes(kept) <= limit else None
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropwise.functions.jsontext import is_container, is_object, parse_strict
+from dropwise.functions.jsontext import is_container, is_object, member, numbers_as_written, parse_strict
+from dropwise.functions.text import computed_once
 
 OK = "ok"
 BAD_NOTIFICATION = "bad_notification"
@@ -21,10 +22,9 @@ _KINDS = T.StructType([T.StructField("event", T.StructType([
 _INSTANT_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
 
 
-def _bucket_name(body: Column) -> tuple[Column, Column, Column]:
-    parsed = parse_strict(body, _ENVELOPE)
-    bucket = parsed.getField("event").getField("bucket")
-    name = parsed.getField("event").getField("name")
+def _bucket_name(body: Column, parsed: Column, written: Column) -> tuple[Column, Column, Column]:
+    bucket = member(parsed, written, "event", "bucket")
+    name = member(parsed, written, "event", "name")
     ok = (is_object(body, parsed) & bucket.isNotNull() & name.isNotNull()
           & ~is_container(body, "$.event.bucket", bucket)
           & ~is_container(body, "$.event.name", name))
@@ -40,14 +40,16 @@ def extract_object_path(notices: DataFrame, prefix: str = "", body: str = "body"
     status is ``ok``; anything else gives a NULL path and ``bad_notification``.
     Redeliveries keep their rows.
     """
-    ok, bucket, name = _bucket_name(F.col(body))
-    return (notices
-            .withColumn("_ok", ok)
+    df = computed_once(notices, _parsed=parse_strict(F.col(body), _ENVELOPE))
+    df = computed_once(df, _written=numbers_as_written(
+        F.col(body), _ENVELOPE, F.col("_parsed"), ("event", "bucket"), ("event", "name")))
+    ok, bucket, name = _bucket_name(F.col(body), F.col("_parsed"), F.col("_written"))
+    return (computed_once(df, _ok=ok)
             .withColumn("bucket", F.when(F.col("_ok"), bucket))
             .withColumn("name", F.when(F.col("_ok"), name))
             .withColumn("path", F.when(F.col("_ok"), F.concat(F.lit(prefix), bucket, F.lit("/"), name)))
             .withColumn("status", F.when(F.col("_ok"), F.lit(OK)).otherwise(F.lit(BAD_NOTIFICATION)))
-            .drop("_ok"))
+            .drop("_ok", "_parsed", "_written"))
 
 
 def ok_paths(notices: DataFrame, prefix: str = "") -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropwise.functions.conversions import conversion_failed, convert
-from dropwise.functions.jsontext import is_object, parse_strict, string_schema
-from dropwise.functions.text import drop_trailing_empty
+from dropwise.functions.jsontext import is_object, member, numbers_as_written, parse_strict, string_schema
+from dropwise.functions.text import computed_once, drop_trailing_empty
 from dropwise.sources.config import Source
 
 SHORT_ROW, BAD_JSON, BAD_VALUE = "short_row", "bad_json", "bad_value"
@@ -44,8 +44,10 @@ def json_columns(lines: DataFrame, names: list[str], line: str = "line") -> Data
     null gives NULL; if a name repeats, the last wins. Bad lines have all columns NULL.
     """
     parsed = parse_strict(F.col(line), string_schema(names))
-    df = lines.withColumn("_j", parsed).withColumn("bad_json", ~is_object(F.col(line), F.col("_j")))
-    cols = [F.when(~F.col("bad_json"), F.col("_j").getField(n)).alias(n) for n in names]
+    df = computed_once(lines, _j=parsed)
+    written = numbers_as_written(F.col(line), string_schema(names), F.col("_j"), *[(n,) for n in names])
+    df = computed_once(df, _w=written, bad_json=~is_object(F.col(line), F.col("_j")))
+    cols = [F.when(~F.col("bad_json"), member(F.col("_j"), F.col("_w"), n)).alias(n) for n in names]
     return df.select(*[c for c in lines.columns], *cols, "bad_json")
 
 
@@ -72,9 +74,11 @@ def bind_lines(lines: DataFrame, sources: list[Source], line: str = "line") -> D
         names = s.input_names
         if s.is_json:
             jcol = f"_json{i}"
-            df = df.withColumn(jcol, F.when(cond, parse_strict(src, string_schema(names))))
+            df = computed_once(df, **{jcol: F.when(cond, parse_strict(src, string_schema(names)))})
+            wcol = f"{jcol}_written"
+            df = computed_once(df, **{wcol: numbers_as_written(src, string_schema(names), F.col(jcol), *[(n,) for n in names])})
             good = is_object(src, F.col(jcol))
-            values_pairs.append((cond, F.when(good, F.array(*[F.col(jcol).getField(n) for n in names]))))
+            values_pairs.append((cond, F.when(good, F.array(*[member(F.col(jcol), F.col(wcol), n) for n in names]))))
             reason_pairs.append((cond, F.when(~good, F.lit(BAD_JSON))))
         else:
             fields_pairs.append((cond, F.split(src, s.delimiter, -1)))
@@ -124,7 +128,8 @@ def conform_lines(bound: DataFrame, sources: list[Source]) -> DataFrame:
         df = df.withColumn(f"_bad{i}", F.when(key == F.lit(s.key), value_failed(s, F.col("values"))))
         names.append(f"_bad{i}")
     bad = F.coalesce(*[F.col(n) for n in names], F.lit(False)) if names else F.lit(False)
-    return df.withColumn("reason", F.coalesce(F.col("reason"), F.when(bad, F.lit(BAD_VALUE)))).drop(*names)
+    reason = F.coalesce(F.col("_reason"), F.when(bad, F.lit(BAD_VALUE)))
+    return computed_once(df.withColumnRenamed("reason", "_reason"), reason=reason).drop("_reason", *names)
 
 
 def output_row(source: Source, values: Column | None = None) -> list[Column]:

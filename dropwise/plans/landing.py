@@ -66,7 +66,7 @@ class LoadFrames:
     extracted: DataFrame   # every notice with path and status
     routed: DataFrame      # ok notice x source taking its path
     matched: DataFrame     # routed x object it names (or missing)
-    bound: DataFrame       # line x delivery x source, with values and reason (persisted)
+    bound: DataFrame       # line x delivery x source, with values and reason
 
     def accepted(self) -> DataFrame:
         return self.bound.filter(F.col("reason").isNull())
@@ -101,16 +101,17 @@ class LoadFrames:
                      F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected")))
 
     def release(self) -> None:
-        from dropwise.operators.joins import release_checked
+        """Free what ``plan_load`` persisted."""
         self.bound.unpersist()
         self.matched.unpersist()
-        release_checked()
 
 
 def plan_load(notices: DataFrame, store, config: JobConfig, prefix: str = "",
               persist: bool = True) -> LoadFrames:
     """Route, resolve, read, bind and conform a batch of notices for every source.
 
+    ``persist`` keeps the bound lines for several outputs; the caller then has to call
+    ``release``.
     ``store`` is a ``TableObjectStore`` or a ``FileObjectStore``."""
     spark = notices.sparkSession
     extracted = extract_object_path(notices, prefix)
@@ -130,9 +131,11 @@ def plan_load(notices: DataFrame, store, config: JobConfig, prefix: str = "",
 
 
 def landing_load(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] | None = None) -> LoadFrames:
-    """Plan a batch load of the whole notice table (optionally for some sources only)."""
+    """Plan a batch load of the whole notice table (optionally for some sources only).
+
+    Each report reads the bound lines once, so nothing is persisted."""
     landing = Landing.from_dir(spark, tables_dir)
     config = landing.config()
     if keys:
         config = config.only(*keys)
-    return plan_load(landing.notices, landing.store, config)
+    return plan_load(landing.notices, landing.store, config, persist=False)

@@ -1,8 +1,7 @@
 """Batch loads over the whole notice table and the reports built from them.
 
 Each job plans one load of every notice (``plan_load``): extract paths, route them,
-resolve objects, read lines once per delivery and source, bind and conform. The bound
-lines are persisted once and serve every output of the job.
+resolve objects, read lines once per delivery and source, bind and conform.
 """
 
 from __future__ import annotations

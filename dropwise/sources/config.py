@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dropwise.functions.conversions import resolve_type, type_sql
+from dropwise.functions.conversions import resolve_type
 
 FORMATS = ("delimited", "json")
 MAX_CONFIG_ROWS = 10_000
@@ -63,10 +63,10 @@ def parse_schema_body(body: str | None) -> list[tuple[str, str]] | None:
     if body is None:
         return None
     try:
-        pairs = json.loads(body, object_pairs_hook=lambda kv: kv)
+        pairs = json.loads(body, object_pairs_hook=tuple)  # arrays stay lists
     except ValueError:
         return None
-    if not isinstance(pairs, list) or not pairs:
+    if not isinstance(pairs, tuple) or not pairs:
         return None
     ordered: dict[str, str] = {}
     for key, value in pairs:
@@ -162,7 +162,7 @@ def build_config(rows: list[dict], schema_docs: dict[str, str], spark: SparkSess
     for r in rows:
         problems = set()
         in_path = r["input_schema_path"]
-        out_path = r.get("output_schema_path") or in_path
+        out_path = in_path if r.get("output_schema_path") is None else r["output_schema_path"]
         docs = []
         for p in (in_path, out_path):
             if p not in schema_docs:
@@ -225,7 +225,3 @@ def config_from_mapping(mapping: dict, schema_docs: dict[str, str], spark: Spark
             "output_table": spec.get("outputTableName") or spec.get("outputBqTableName", ""),
         })
     return build_config(rows, schema_docs, spark)
-
-
-def describe_types(schema: TableSchema) -> list[tuple[str, str | None]]:
-    return [(c.name, type_sql(c.spark_type)) for c in schema.columns]

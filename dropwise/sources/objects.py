@@ -12,13 +12,13 @@ content simply ends with a line end).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropwise.session import settled
 
-# Object catalogs of this session, keyed by the input files they were computed from, so
-# jobs over the same store share one per-object aggregate of the line table.
+# Object catalogs by application and state of the store's files, so jobs over the same
+# unchanged store share one per-object aggregate of the line table.
 _CATALOGS: dict = {}
 
 # Most object paths a batch may list to prune the line scan by path.
@@ -40,12 +40,21 @@ class TableObjectStore:
         from dropwise.operators.joins import spread
         self.objects = objects.select("object_path", "stored_time", "line_end", "final_newline")
         self.lines = spread(lines.select("object_path", "line_no", "line"))
+        self.tables_dir: str | None = None
         self._catalog: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "TableObjectStore":
-        return cls(spark.read.parquet(f"{tables_dir}/stored_objects.parquet"),
-                   spark.read.parquet(f"{tables_dir}/object_lines.parquet"))
+        store = cls(spark.read.parquet(f"{tables_dir}/stored_objects.parquet"),
+                    spark.read.parquet(f"{tables_dir}/object_lines.parquet"))
+        store.tables_dir = tables_dir
+        return store
+
+    def latest(self) -> "TableObjectStore":
+        """The store with all objects stored by now."""
+        if self.tables_dir is None:
+            return self
+        return TableObjectStore.from_tables(self.objects.sparkSession, self.tables_dir)
 
     def line_stats(self) -> DataFrame:
         """Per object: line rows and the greatest line number. A partial (map-side)
@@ -53,15 +62,20 @@ class TableObjectStore:
         return self.lines.groupBy("object_path").agg(
             F.count(F.lit(1)).alias("line_rows"), F.max("line_no").alias("last_line_no"))
 
-    def _catalog_key(self) -> tuple:
-        return (tuple(sorted(self.objects.inputFiles())), tuple(sorted(self.lines.inputFiles())))
+    def _state(self) -> tuple:
+        """Changes whenever a file of the store's tables is added, removed or rewritten."""
+        spark = self.objects.sparkSession
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+            [f"{self.tables_dir}/stored_objects.parquet", f"{self.tables_dir}/object_lines.parquet"])
+        state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+        return (spark.sparkContext.applicationId, *state)
 
     def catalog(self) -> DataFrame:
         """One row per stored object: path, stored time, whether it is a folder
         placeholder, its line rows, and ``drop_line_no``, the line number of a last line
         that vanishes when read (set when the content has no final line end)."""
         if self._catalog is None:
-            key = self._catalog_key()
+            key = self._state() if self.tables_dir else None
             if key in _CATALOGS:
                 self._catalog = _CATALOGS[key]
                 return self._catalog
@@ -72,16 +86,11 @@ class TableObjectStore:
                        F.col("object_path").endswith("/").alias("is_dir"),
                        F.coalesce("line_rows", F.lit(0)).alias("line_rows"),
                        F.when(F.col("final_newline") == F.lit(False), F.col("last_line_no")).alias("drop_line_no")))
-            self._catalog = cat.persist(StorageLevel.MEMORY_AND_DISK)
-            _CATALOGS[key] = self._catalog
+            self._catalog = settled(cat, "object-catalog")
+            if key:
+                _CATALOGS[key] = self._catalog
         return self._catalog
 
-    def release(self) -> None:
-        if self._catalog is not None:
-            _CATALOGS.pop(self._catalog_key(), None)
-            self._catalog.unpersist()
-            self._catalog = None
-
     # The two calls every load plan makes on a store.
     carry = ("drop_line_no",)
 
@@ -96,10 +105,8 @@ class TableObjectStore:
         When the batch names at most ``PRUNE_PATHS`` objects, the line scan is also
         filtered by those paths; Parquet row-group statistics then skip the rest of a
         table clustered by path (see ``cluster_lines``)."""
-        from dropwise.operators.joins import _checked
         from dropwise.operators.lines import delivered_lines
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
-        _checked.append(files)
+        files = settled(files, "delivered-files")
         listed = files.select("object_path").distinct().limit(PRUNE_PATHS + 1).collect()
         lines = self.lines
         if len(listed) <= PRUNE_PATHS:
@@ -112,9 +119,12 @@ class FileObjectStore:
 
     carry: tuple = ()
 
-    def __init__(self, spark: SparkSession, max_listed_files: int | None = None):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.max_listed_files = max_listed_files
+
+    def latest(self) -> "FileObjectStore":
+        """The store itself: it looks files up anew for each batch."""
+        return self
 
     def resolve(self, paths: DataFrame, path: str = "path") -> DataFrame:
         from dropwise.sources.files import match_files
@@ -122,9 +132,8 @@ class FileObjectStore:
 
     def read(self, files: DataFrame) -> DataFrame:
         from dropwise.operators.joins import bounded_broadcast
-        from dropwise.sources.files import MAX_LISTED_FILES, read_file_lines
-        cap = self.max_listed_files or MAX_LISTED_FILES
-        lines = (read_file_lines(self.spark, files.select(F.col("object_path").alias("file_path")), cap)
+        from dropwise.sources.files import read_file_lines
+        lines = (read_file_lines(self.spark, files.select(F.col("object_path").alias("file_path")))
                  .select(F.col("file_path").alias("object_path"), F.col("position").alias("line_no"), "line"))
         small = bounded_broadcast(files)
         side = small if small is not None else files

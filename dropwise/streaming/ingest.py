@@ -143,6 +143,7 @@ class IngestStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._tag is None:
             self._tag = _query_id(self.spark, self.checkpoint)
+        self.store = self.store.latest()  # notices name objects stored since the last batch
         load_batch(batch, self.store, self.config, self.targets, f"{self._tag}:{batch_id}", self.prefix,
                    self.partition_by, self.on_error, self.rollups)
         self.batches_run += 1

@@ -116,13 +116,13 @@ def test_conformed_ledger_rows_match_model(spark, case):
 def test_salted_shuffle_path_gives_same_counts(spark, data_dir):
     path = f"{data_dir}/sf0.01"
     before = sorted(tuple(r) for r in loads.reconcile(spark, path).collect())
-    spark.conf.set("dropwise.broadcastRowLimit", "0")
+    spark.conf.set("dropwise.broadcastBytes", "0")
     spark.conf.set("dropwise.saltBuckets", "4")
     try:
         after = sorted(tuple(r) for r in loads.reconcile(spark, path).collect())
         lines = sorted(tuple(r) for r in steps.delivered_file_lines(spark, path).collect())
     finally:
-        spark.conf.unset("dropwise.broadcastRowLimit")
+        spark.conf.unset("dropwise.broadcastBytes")
         spark.conf.unset("dropwise.saltBuckets")
     assert after == before
     assert lines == sorted(tuple(r) for r in steps.delivered_file_lines(spark, path).collect())

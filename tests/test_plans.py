@@ -61,7 +61,7 @@ def test_line_scan_is_pruned_and_joined_by_broadcast(spark, sf001):
 
 
 def test_shuffle_path_salts_hot_objects(spark, sf001):
-    spark.conf.set("dropwise.broadcastRowLimit", "0")
+    spark.conf.set("dropwise.broadcastBytes", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -71,6 +71,6 @@ def test_shuffle_path_salts_hot_objects(spark, sf001):
         assert re.search(r"hashpartitioning\(object_path#\d+, _salt", simple)
         frames.release()
     finally:
-        spark.conf.unset("dropwise.broadcastRowLimit")
+        spark.conf.unset("dropwise.broadcastBytes")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
