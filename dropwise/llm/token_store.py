@@ -94,7 +94,10 @@ class Encoder:
         step = plan.get("pre_tokenizer") or {}
         self.cuts = (plan.get("normalizer") is None and step.get("type") == "ByteLevel" and step.get("use_regex", True)
                      and not step.get("add_prefix_space") and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in plan["added_tokens"]))
-        self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.width = 2 if size <= 1 << 16 else 4
+        #: Whether a token starts with a space, which byte-level vocabularies write as Ġ.
+        self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)]) if self.cuts else None
         # This code reaches executors by value, anew for each task. What is to outlive a task in its
         # worker process therefore hangs on an installed module.
         self.known: dict[str, bytes] = vars(tokenizers).setdefault("encoded_words", {}).setdefault(tokenizer, {})
@@ -103,6 +106,16 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, f"<u{self.width}").tobytes() for e in found]
 
+    def learn(self, words: list[str]) -> None:
+        """Keep the ids of a space and each word. The words are encoded as one text and cut where a token
+        starts with a space; those that are empty or end in white space would change the next one."""
+        apart = {w for w in words if not w or w[-1].isspace()}
+        joined = [w for w in words if w not in apart] if apart else words
+        self.known.update(zip(apart, self.whole([" " + w for w in apart])))
+        data = self.whole([" " + " ".join(joined)])[0] if joined else b""
+        cuts = (np.flatnonzero(self.spaced[np.frombuffer(data, f"<u{self.width}")]) * self.width).tolist()
+        self.known.update(zip(joined, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)])), strict=True))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as little-endian integers of `width` bytes."""
         if len(self.known) > MEMO_WORDS:
@@ -110,7 +123,8 @@ class Encoder:
         pieces = [text.split(" ") if self.cuts and not self.UNSAFE.search(text) else [text] for text in texts]
         heads = self.whole([p.pop(0) for p in pieces])
         fresh = [w for w in set().union(*pieces) if w not in self.known]
-        self.known.update(zip(fresh, self.whole([" " + w for w in fresh])))
+        if fresh:
+            self.learn(fresh)
         return [head + b"".join(map(self.known.__getitem__, p)) for head, p in zip(heads, pieces)]
 
 
