@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from ..session import fresh_folder
 
 SHARD_TOKENS = 1 << 21
-MEMO_WORDS = 800_000
+#: Encoded words that a worker process keeps, at about 200 bytes each.
+MEMO_WORDS = 1_200_000
 
 
 class EliasFano:
