@@ -102,6 +102,14 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert found["r/a/own.txt"] == ("Apache-2.0", "own", None) and found["other/z.txt"] == (None, "none", None) == found[None]
 
 
+def test_encoder_equals_the_tokenizer_on_any_white_space():
+    encoder = token_store.Encoder(token_store.read_tokenizer())
+    symbols = [" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "B", "é", "中", "1", ".", "'s", "Ġ", "😀", "\x00"]
+    texts = ["".join(draw.choices(symbols, k=draw.randint(0, 12))) for _ in range(20_000)]
+    assert encoder(texts) == encoder.whole(texts)
+    assert encoder(texts[::-1]) == encoder.whole(texts[::-1])
+
+
 def test_token_store_round_trip(documents, empty):
     encoder = token_store.Encoder(token_store.read_tokenizer())
     texts = ["", " a", "a  b", "a\n b ", "it's 3 o'clock<|endoftext|> x", "  b"]
