@@ -105,14 +105,15 @@ def forecast_hourly(spark: SparkSession, tables_dir: str, history_days: int = 7)
     landing = Landing.from_dir(spark, tables_dir)
     n = extract_object_path(landing.notices).filter(F.col("status") == OK)
     hourly = n.groupBy("bucket", F.date_trunc("hour", "publish_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    last = n.agg(F.max("publish_time")).first()[0]
-    if last is None:
+    next_day = n.agg(F.date_add(F.max("publish_time").cast("date"), 1)).first()[0]
+    if next_day is None:
         return spark.createDataFrame([], "bucket string, hour_start timestamp, forecast_deliveries double, "
                                          "upper_deliveries double, history_days int")
-    day = last.replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
-    start = day - timedelta(days=history_days)
+    # dates turn into midnights in the session's time zone, whatever the driver's own is
+    day = F.lit(next_day).cast("timestamp")
+    start = F.lit(next_day - timedelta(days=history_days)).cast("timestamp")
     grid = (n.select("bucket").distinct()
-            .select("bucket", F.explode(F.sequence(F.lit(start), F.lit(day - timedelta(hours=1)),
+            .select("bucket", F.explode(F.sequence(start, day - F.expr("INTERVAL 1 HOUR"),
                                                    F.expr("INTERVAL 1 HOUR"))).alias("hour")))
     series = grid.join(hourly, ["bucket", "hour"], "left").select(
         "bucket", "hour", F.coalesce("n", F.lit(0)).alias("n"))
@@ -120,6 +121,6 @@ def forecast_hourly(spark: SparkSession, tables_dir: str, history_days: int = 7)
         F.avg("n").alias("forecast_deliveries"),
         F.percentile("n", 0.9).alias("upper_deliveries"))
     return by_hour.select(
-        "bucket", (F.lit(day) + F.make_interval(hours=F.col("h"))).alias("hour_start"),
+        "bucket", (day + F.make_interval(hours=F.col("h"))).alias("hour_start"),
         "forecast_deliveries", F.col("upper_deliveries").cast("double"),
         F.lit(history_days).alias("history_days"))

@@ -1,6 +1,7 @@
 """Source guessing (held-out accuracy) and the hourly forecast (brute force)."""
 
 import collections
+import time
 from datetime import timedelta
 
 import pandas as pd
@@ -53,3 +54,14 @@ def test_forecast_matches_brute_force(spark, sf001):
             exp[(b, day + timedelta(hours=h))] = sum(vals) / 7
     assert {(r.bucket, r.hour_start): round(r.forecast_deliveries, 9) for r in got} == \
         {k: round(v, 9) for k, v in exp.items()}
+
+
+def test_forecast_starts_at_midnight_in_any_driver_time_zone(spark, sf001, monkeypatch):
+    try:
+        with monkeypatch.context() as patch:
+            patch.setenv("TZ", "America/New_York")
+            time.tzset()
+            first = forecast_hourly(spark, sf001).agg(F.min("hour_start").cast("string")).first()[0]
+    finally:
+        time.tzset()
+    assert first.endswith(" 00:00:00")
