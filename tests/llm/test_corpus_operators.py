@@ -3,9 +3,11 @@
 import hashlib
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyspark
 import pytest
 
 from dropwise.llm import (imatch, jaccard_join, licenses, mixture, phrase_index, quality, repeats, secret_scan, suffix_array, token_store, toxicity)
@@ -102,6 +104,29 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert found["r/a/own.txt"] == ("Apache-2.0", "own", None) and found["other/z.txt"] == (None, "none", None) == found[None]
 
 
+def test_licences_of_real_files(spark):
+    shipped = Path(pyspark.__file__).parent / "licenses"  # licence files of other projects
+    expected = {"jquery": "MIT", "bootstrap": "MIT", "modernizr": "MIT", "cloudpickle": "BSD-3-Clause", "py4j": "BSD-3-Clause", "CC0": "CC0-1.0", "json-formatter": "Apache-2.0"}
+    mit = (shipped / "LICENSE-jquery.txt").read_text()
+    rows = [(f"{name}/LICENSE", (shipped / f"LICENSE-{name}.txt").read_text()) for name in expected] + [("jquery/src/a.js", "x = 1")]
+    # made-up projects that wrap the texts in their own way
+    rows += [(f"{name}/COPYING", "Example tool, copyright (c) 2020 Example Authors\n\n" + " ".join(licenses.FULL_TEXTS[name].split()))
+             for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0")]
+    expected |= {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2.0", "GPL-3.0": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    code = "\nint main() { return total(first, second); }\n" * 50
+    heads = {"mit.c": (f"/*\n{mit}\n*/{code}", "MIT"), "mit.py": ("".join(f"# {line}\n" for line in mit.splitlines()) + code, "MIT"),
+             "spdx.c": (f"// SPDX-License-Identifier: GPL-2.0-only\n// Copyright 2020 Example Authors{code}", "GPL-2.0"),
+             "either.rs": (f"/* SPDX-License-Identifier: Apache-2.0 OR MIT */{code}", "Apache-2.0 OR MIT"),
+             "short.cs": (f"// Copyright (c) Example Corporation. All rights reserved.\n// Licensed under the MIT License.{code}", "MIT"),
+             "apache.java": ("/*\n" + (shipped / "LICENSE-json-formatter.txt").read_text() + f"*/{code}", "Apache-2.0"),
+             "none.c": (f"// Copyright 2020 Example Authors. All rights reserved.{code}", None)}
+    rows += [(f"heads/{name}", text) for name, (text, _) in heads.items()]
+    found = {r.path: r.license for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found.pop("jquery/src/a.js") == "MIT"
+    assert found == {next(path for path, _ in rows if path.startswith(f"{name}/")): license for name, license in expected.items()} | {
+        f"heads/{name}": license for name, (_, license) in heads.items()}
+
+
 def test_encoder_equals_the_tokenizer_on_any_white_space():
     encoder = token_store.Encoder(token_store.read_tokenizer())
     symbols = [" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "B", "é", "中", "1", ".", "'s", "Ġ", "😀", "\x00"]
