@@ -43,9 +43,11 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 class MarkovRatio:
     """Log-likelihood ratio of two first-order character models over ASCII."""
 
-    def __init__(self, samples: Iterable[tuple[str, int]]):
-        """samples: (text, 1 for a random string or 0 for an ordinary identifier)."""
+    def __init__(self, samples: Iterable[tuple[str, int]], ordinary: np.ndarray | int = 0):
+        """samples: (text, 1 for a random string or 0 for an ordinary identifier).
+        ordinary: how often each character follows each other one in further ordinary identifiers."""
         counts = np.full((2, 128, 128), 0.05)
+        counts[0] += ordinary
         for text, label in samples:
             codes = np.frombuffer(text.encode("ascii", "replace"), np.uint8)
             np.add.at(counts[label], (codes[:-1], codes[1:]), 1)
@@ -69,7 +71,10 @@ def random_samples(count: int = 4_000, seed: int = 5) -> list[tuple[str, int]]:
 
 
 def train(documents: DataFrame, texts: int = ORDINARY_TEXTS) -> MarkovRatio:
-    """Train on random strings and on the words of at most `texts` texts, without what the rules find."""
+    """Train on random strings and on the words of at most `texts` texts, without what the rules find.
+
+    Each different word counts once, so the model doesn't depend on how the texts are partitioned.
+    """
     sample = documents.where(F.col("text").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,11 +84,22 @@ def train(documents: DataFrame, texts: int = ORDINARY_TEXTS) -> MarkovRatio:
                 for start, end, _ in sorted(rule_spans(text or ""), reverse=True):
                     text = text[:start] + " " + text[end:]
                 found.update(w for w in re.findall(r"[A-Za-z0-9_-]{4,64}", text or "") if not TOKEN.fullmatch(w) or w.isalpha())
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found)[:50_000], pa.string())], ["word"])
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((128, 128), np.int64)
+        for batch in batches:
+            codes = np.frombuffer("\n".join(batch.column(0).to_pylist()).encode("ascii"), np.uint8).astype(np.int64)
+            counts += np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+        counts[ord("\n")] = counts[:, ord("\n")] = 0  # between two words
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts.ravel()[seen])], ["pair", "n"])
 
     chosen = documents.join(F.broadcast(sample), "doc_id", "left_semi").select("text")
-    ordinary = sorted(row.word for row in chosen.mapInArrow(words, "word string").distinct().collect())
-    return MarkovRatio([*random_samples(), *((w, 0) for w in ordinary)])
+    found = chosen.mapInArrow(words, "word string").distinct().mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    ordinary = np.zeros(128 * 128)
+    ordinary[[row.pair for row in found]] = [row.n for row in found]
+    return MarkovRatio(random_samples(), ordinary.reshape(128, 128))
 
 
 def all_spans(text: str, model: MarkovRatio) -> list[tuple[int, int, str]]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 import zlib
 from pathlib import Path
 
@@ -48,6 +49,14 @@ def test_secret_spans(spark):
     assert found[0].base_sha256 == hashlib.sha256(b"assign:3:24").hexdigest() and found[4].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_secret_model_learns_every_word(spark):
+    words = [f"{a}{b}{c}{d}" for a in "abcdxyz" for b in string.ascii_lowercase for c in string.ascii_lowercase for d in string.ascii_lowercase[:15]]
+    rows = spark.createDataFrame([(i, " ".join(words[i::7])) for i in range(7)], "doc_id long, text string")
+    expected = secret_scan.MarkovRatio([*secret_scan.random_samples(), *((w, 0) for w in words)]).ratio
+    for parts in (1, 5):
+        assert np.allclose(secret_scan.train(rows.repartition(parts)).ratio, expected)
+
+
 def test_fingerprints_follow_edits(documents, empty):
     found = imatch.edit_resistance(documents, imatch.lexicon(documents)).collect()
     texts = [t or "" for _, t in sorted(ROWS, key=lambda r: -(r[0] or 0))]
