@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .components import components
 from .tables import settled
@@ -49,25 +50,41 @@ def list_column(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)))
 
 
+def node_column(sets: list[np.ndarray]) -> pa.Array:
+    """A 64-bit digest of each set. It stands for all texts with that set, whatever their ids are."""
+    return pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64))
+
+
 def sketches(documents: DataFrame) -> DataFrame:
-    """doc_id, n (size of the set), the set's digest (a, b) and its sketch."""
+    """doc_id, n (size of the set), node and the set's sketch."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), s[:SKETCH].copy()) for s in all_sets(batch.column(1))]
-            n, a, b, sketch = zip(*rows) if rows else [[]] * 4
-            digest = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), *digest, list_column(list(sketch))], ["doc_id", "n", "a", "b", "sketch"])
+            sets = list(all_sets(batch.column(1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, sets), pa.int64()), node_column(sets), list_column([s[:SKETCH] for s in sets])], ["doc_id", "n", "node", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, a long, b long, sketch array<long>")
+    return documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, node long, sketch array<long>")
 
 
 def whole_sets(documents: DataFrame) -> DataFrame:
-    """node and its set, for documents with doc_id and text."""
+    """node and its set for each row."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(all_sets(batch.column(0)))
+            yield pa.RecordBatch.from_arrays([node_column(sets), list_column(sets)], ["node", "shingles"])
+
+    return documents.select("text").mapInArrow(measure, "node long, shingles array<long>")
+
+
+def with_nodes(documents: DataFrame) -> DataFrame:
+    """doc_id, node and the whole row."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), list_column(list(all_sets(batch.column(1))))], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), node_column(list(all_sets(batch.column(1)))), batch.column(2)], ["doc_id", "node", "row"])
 
-    return documents.select("doc_id", "text").mapInArrow(measure, "node long, shingles array<long>")
+    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
+    fields = {f.name: f for f in rows.schema}
+    return rows.mapInArrow(measure, T.StructType([fields["doc_id"], T.StructField("node", T.LongType()), fields["row"]]))
 
 
 def needed(n: Column) -> Column:
@@ -80,8 +97,8 @@ def similar_size(x: Column, y: Column) -> Column:
 
 
 def regions(nodes: DataFrame) -> DataFrame:
-    """shingle, node, n and shared (of its sketch) for texts that may have a link."""
-    postings = nodes.select("node", "n", F.explode("sketch").alias("shingle"))
+    """shingle, node, doc_id, n and shared (of its sketch) for texts that may have a link."""
+    postings = nodes.select("node", "doc_id", "n", F.explode("sketch").alias("shingle"))
     common = postings.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
     postings = settled(postings.join(common, "shingle"), "postings")
     able = postings.groupBy("node", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed(F.col("n"))).select("node")
@@ -92,7 +109,7 @@ def regions(nodes: DataFrame) -> DataFrame:
         {"shared": F.count("*").over(own), "rank": F.row_number().over(own.orderBy("holders", "shingle"))})
     # hashes that no other text has come before these in the order
     reach = F.col("shared") - needed(F.col("n")) + 1
-    return ranked.where(F.col("rank") <= reach).select("shingle", "node", "n", "shared")
+    return ranked.where(F.col("rank") <= reach).select("shingle", "node", "doc_id", "n", "shared")
 
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -104,13 +121,17 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def node_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all components of texts with different sets."""
+    """Links (a, b) that connect all components of texts with different sets.
+
+    nodes: node, n, sketch and the doc_id of a text with that set.
+    """
     found = settled(regions(nodes), "regions")
-    centre = found.groupBy("shingle").agg(F.min(F.struct(-F.col("shared") / F.least("n", F.lit(SKETCH)), "node", F.col("n").alias("size"))).alias("c"))
+    centre = found.groupBy("shingle").agg(F.min(F.struct(-F.col("shared") / F.least("n", F.lit(SKETCH)), "doc_id", "node", F.col("n").alias("size"))).alias("c"))
     found = found.join(centre.select("shingle", F.col("c.node").alias("pivot"), F.col("c.size").alias("size")), "shingle")
     found = settled(found, "regions")
-    members = found.select("node").distinct()
-    sets = settled(whole_sets(documents.join(members, documents["doc_id"] == members["node"], "left_semi").dropDuplicates(["doc_id"])), "sets")
+    members = settled(nodes.select("node", "doc_id").join(found.select("node").distinct(), "node", "left_semi"), "members")
+    sets = whole_sets(documents.join(members, "doc_id", "left_semi"))
+    sets = settled(sets.join(members, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     spokes = found.where((F.col("node") != F.col("pivot")) & similar_size(F.col("n"), F.col("size")))
     spokes = settled(overlaps(spokes.select(F.col("node").alias("x"), F.col("pivot").alias("y")).distinct(), sets), "spokes")
@@ -138,34 +159,47 @@ def node_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.union(more.where("linked").select("x", "y"))
 
 
+def linked_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """doc_id, n and node of each row; and for each node of texts with words and an id: its smallest
+    doc_id, and `first`, the smallest doc_id of its component with the node that has it."""
+    rows = settled(sketches(documents), "sketches")
+    full = rows.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
+    classes = settled(full.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "classes")
+    nodes = full.join(classes, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
+    found = components(node_links(documents, nodes.select("node", "doc_id", "n", "sketch")))
+    classes = settled(classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "classes")
+    first = classes.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    return rows.drop("sketch"), classes.join(first, "component").select("node", "doc_id", "first")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) for each row.
 
     A text of fewer than five words is one shingle. Null and empty texts and texts without words
-    have no shingles and no links. Rows that share a doc_id are taken as one text in links; rows
-    without a doc_id are returned with a null component.
+    have no shingles and no links. Different texts that share a doc_id are linked each on its own;
+    rows without a doc_id are returned with a null component.
     """
-    rows = settled(sketches(documents), "sketches")
-    full = rows.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    classes = full.groupBy("a", "b").agg(F.min("doc_id").alias("node"))
-    nodes = full.join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    found = components(node_links(documents, nodes.select(F.col("doc_id").alias("node"), "n", "sketch")))
-    classes = classes.join(found, "node", "left").select("a", "b", F.coalesce("component", "node").alias("component"))
-    linked = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return rows.drop("sketch").join(classes, ["a", "b"], "left").select(
+    rows, classes = linked_texts(documents)
+    linked = F.when(F.col("n") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    return rows.join(classes.select("node", "first"), "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), linked).alias("component_id"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The rows, with all their columns, of the text with the smallest doc_id of each component.
 
-    Of rows that share a doc_id one stays. Rows without a doc_id all stay.
+    Different texts that share a doc_id stay if they are in different components. Of rows without
+    words one stays for each doc_id. Rows without a doc_id all stay.
     """
-    found = near_duplicates(documents).where(F.col("doc_id") == F.col("component_id"))
-    kept = settled(found.groupBy("doc_id").agg(F.count("*").alias("n")), "kept")
+    rows, classes = linked_texts(documents)
+    wordless = rows.where((F.col("n") == 0) & F.col("doc_id").isNotNull()).select("doc_id", "node").distinct()
+    repeated = rows.groupBy("doc_id").agg(F.count("*").alias("n"))
+    kept = classes.where("first.node = node").select("doc_id", "node").union(wordless)
+    kept = settled(kept.join(repeated, "doc_id"), "kept")
     single = documents.join(kept.where("n = 1"), "doc_id", "left_semi")
-    several = documents.join(kept.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.union(several).union(documents.where(F.col("doc_id").isNull()))
+    several = with_nodes(documents.join(kept.where("n > 1"), "doc_id", "left_semi")).join(kept, ["doc_id", "node"], "left_semi")
+    several = several.dropDuplicates(["doc_id", "node"]).select("row.*")
+    return single.unionByName(several).unionByName(documents.where(F.col("doc_id").isNull()))
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_jaccard_components(documents, empty):
     assert sorted(r.doc_id or 0 for r in jaccard_join.one_of_each(documents).collect()) == [0, 1, 4, 5, 6, 7, 9, 10, 11]
 
 
+def test_different_texts_may_share_an_id(spark):
+    one, two, three = (" ".join(draw.choices(WORDS, k=90)) for _ in range(3))
+    rows = spark.createDataFrame([(1, one + " tail"), (5, one), (5, two), (5, three), (5, three), (6, two + " tail"), (5, "")], "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, jaccard_join.one_of_each(rows).collect())) == sorted([(1, one + " tail"), (5, two), (5, three), (5, "")])
+    found = jaccard_join.near_duplicates(rows).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (5, 1), (5, 5), (5, 5), (5, 5), (5, 5), (6, 5)]
+
+
 def test_secret_spans(spark):
     # keys made up for this test
     texts = ["my Password = 'abcdef123' ok", "token: abc", "AKIA" + "A1B2C3D4E5F6G7H8", "deadbeef" * 4, "see qX7vR2mK9pLw4ZtB8nYc3HdF here", None]
