@@ -34,17 +34,17 @@ def text_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame | None:
+def bounded_broadcast(df: DataFrame, limit: int | None = None, written: bool = False) -> DataFrame | None:
     """``broadcast(df)`` when the size of its rows is within the limit, else None.
 
     The side is written to the shared work folder first, so the join reuses the work of
-    measuring it and no cache has to be released.
+    measuring it and no cache has to be released. ``written`` says that ``df`` is such a table.
     """
     spark = df.sparkSession
     limit = broadcast_byte_limit(spark) if limit is None else limit
     if limit <= 0:
         return None
-    kept = settled(df, "join-side")
+    kept = df if written else settled(df, "join-side")
     return F.broadcast(kept) if text_bytes(kept) <= limit else None
 
 

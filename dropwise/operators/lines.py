@@ -17,14 +17,15 @@ def _keep_line() -> F.Column:
     return ~F.coalesce(vanishing, F.lit(False))
 
 
-def join_lines(lines: DataFrame, keyed: DataFrame, catalog: DataFrame) -> DataFrame:
+def join_lines(lines: DataFrame, keyed: DataFrame, catalog: DataFrame, written: bool = False) -> DataFrame:
     """Inner join of the line table with rows keyed by ``object_path``.
 
     The keyed side is broadcast when its row count is within the limit, so the line table
     is read in place with no shuffle. Otherwise both sides are shuffled on the object
     path, with the objects that hold a large share of all lines salted on ``line_no``.
+    ``written`` says that ``keyed`` is a written table, not a plan to compute.
     """
-    small = bounded_broadcast(keyed)
+    small = bounded_broadcast(keyed, written=written)
     if small is not None:
         return lines.join(small, "object_path", "inner")
     hot = hot_keys(catalog.select("object_path", "line_rows"), "object_path", "line_rows")
@@ -32,11 +33,11 @@ def join_lines(lines: DataFrame, keyed: DataFrame, catalog: DataFrame) -> DataFr
 
 
 def delivered_lines(deliveries: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every line of every object in ``deliveries`` (rows of status file carrying
-    ``object_path`` and ``drop_line_no``), once per row: the row's columns plus
+    """Every line of every object in ``deliveries`` (a written table of rows of status file
+    carrying ``object_path`` and ``drop_line_no``), once per row: the row's columns plus
     ``line_no`` and ``line``. No line is trimmed, dropped or merged, except the empty last
     line of an object without a final line end, which does not exist when read."""
-    joined = join_lines(lines, deliveries, catalog)
+    joined = join_lines(lines, deliveries, catalog, written=True)
     return joined.filter(_keep_line())
 
 

@@ -31,6 +31,11 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+def _no_line() -> list[F.Column]:
+    """The columns that say where a line stands, for rejects that are no lines."""
+    return [F.lit(None).cast(t).alias(n) for n, t in (("delivery", "bigint"), ("object_path", "string"), ("line_no", "bigint"))]
+
+
 @dataclass
 class Landing:
     """The tables of a landing zone: the notice topic export, the object store and the
@@ -75,16 +80,17 @@ class LoadFrames:
         return self.bound.filter(F.col("reason").isNotNull())
 
     def quarantine(self) -> DataFrame:
-        """Every notice, path and line that cannot load, with a reason."""
+        """Every notice, path and line that cannot load, with a reason; for lines also where they stand."""
         bad = (self.extracted.filter(F.col("status") == BAD_NOTIFICATION)
                .select("message_id", "publish_time", F.lit(None).cast("string").alias("source_key"),
                        F.lit(BAD_NOTIFICATION).alias("reason"), F.lit(None).cast("string").alias("path"),
-                       F.col("body").alias("raw")))
+                       F.col("body").alias("raw"), *_no_line()))
         missing = (self.matched.filter(F.col("status") == MISSING)
                    .select("message_id", "publish_time", "source_key", F.lit(MISSING_FILE).alias("reason"),
-                           "path", F.lit(None).cast("string").alias("raw")))
+                           "path", F.lit(None).cast("string").alias("raw"), *_no_line()))
         lines = self.line_rejects().select("message_id", "publish_time", "source_key", "reason",
-                                           F.col("object_path").alias("path"), F.col("line").alias("raw"))
+                                           F.col("object_path").alias("path"), F.col("line").alias("raw"),
+                                           "delivery", "object_path", "line_no")
         return bad.unionByName(missing).unionByName(lines)
 
     def replay_rows(self) -> DataFrame:
@@ -112,17 +118,27 @@ def plan_load(notices: DataFrame, store, config: JobConfig, prefix: str = "",
 
     ``persist`` keeps the bound lines for several outputs; the caller then has to call
     ``release``.
-    ``store`` is a ``TableObjectStore`` or a ``FileObjectStore``."""
-    spark = notices.sparkSession
+    ``store`` is a ``TableObjectStore`` or a ``FileObjectStore``. It writes the delivered files before it
+    reads them, so a delivery keeps its number in all outputs."""
     extracted = extract_object_path(notices, prefix)
+    return plan_deliveries(extracted, route_deliveries(extracted, config), store, config, persist)
+
+
+def route_deliveries(extracted: DataFrame, config: JobConfig) -> DataFrame:
+    """Notices with a path, once for each source that takes it."""
     ok = extracted.filter(F.col("status") == OK).select("message_id", "publish_time", "path")
-    routed = route(ok, config.routes_frame(spark), bounded=True)
+    return route(ok, config.routes_frame(extracted.sparkSession), bounded=True)
+
+
+def plan_deliveries(extracted: DataFrame, routed: DataFrame, store, config: JobConfig, persist: bool = True) -> LoadFrames:
+    """``plan_load`` for notices that already have their paths and sources."""
     matched = store.resolve(routed)
     if persist:
         # Reused by the line read, the quarantine (missing files) and reconciliation.
         matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
     files = matched.filter(F.col("status") == FILE).select(
-        "message_id", "publish_time", "source_key", "output_table", "object_path", *store.carry)
+        "message_id", "publish_time", "source_key", "output_table", "object_path", *store.carry,
+        F.monotonically_increasing_id().alias("delivery"))
     lines = store.read(files)
     bound = conform_lines(bind_lines(lines, list(config.sources)), list(config.sources))
     if persist:

@@ -133,8 +133,9 @@ class FileObjectStore:
     def read(self, files: DataFrame) -> DataFrame:
         from dropwise.operators.joins import bounded_broadcast
         from dropwise.sources.files import read_file_lines
+        files = settled(files, "delivered-files")
         lines = (read_file_lines(self.spark, files.select(F.col("object_path").alias("file_path")))
                  .select(F.col("file_path").alias("object_path"), F.col("position").alias("line_no"), "line"))
-        small = bounded_broadcast(files)
+        small = bounded_broadcast(files, written=True)
         side = small if small is not None else files
         return lines.join(side, "object_path", "inner")
