@@ -33,10 +33,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import components
+from .memory import release_memory
 from .tables import settled
 from .words import WHITE_SPACE, WordHasher, mix, shingle_sets, text_blocks
 
 SKETCH, SHARED = 48, 16
+#: Texts whose sets are handed on at once. Whole sets are larger than their texts.
+SLICE = 500
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE)
+    release_memory()
 
 
 def all_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,7 +68,7 @@ def node_column(sets: list[np.ndarray]) -> pa.Array:
 def sketches(documents: DataFrame) -> DataFrame:
     """doc_id, n (size of the set), node and the set's sketch."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(all_sets(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()), node_column(sets), list_column([s[:SKETCH] for s in sets])], ["doc_id", "n", "node", "sketch"])
@@ -69,7 +79,7 @@ def sketches(documents: DataFrame) -> DataFrame:
 def whole_sets(documents: DataFrame) -> DataFrame:
     """node and its set for each row."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(all_sets(batch.column(0)))
             yield pa.RecordBatch.from_arrays([node_column(sets), list_column(sets)], ["node", "shingles"])
 
@@ -79,7 +89,7 @@ def whole_sets(documents: DataFrame) -> DataFrame:
 def with_nodes(documents: DataFrame) -> DataFrame:
     """doc_id, node and the whole row."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), node_column(list(all_sets(batch.column(1)))), batch.column(2)], ["doc_id", "node", "row"])
 
     rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
@@ -143,7 +153,7 @@ def node_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     several = found.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     left = settled(found.join(several.select("shingle"), "shingle").select("node", "n", "component").distinct(), "left")
     home = spokes.groupBy(F.col("x").alias("node")).agg(F.min(F.struct("distance", "y")).alias("home"))
-    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
+    shingles = sets.join(left.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     own = Window.partitionBy("node")
     ranked = shingles.join(left, "node").join(common, "shingle").withColumn(

@@ -104,9 +104,11 @@ def balanced_weights() -> list[Column]:
 
 def mixed_rows(documents: DataFrame) -> DataFrame:
     """A balanced mixture of the corpus's own size: the documents' rows, as often as it takes them."""
-    taken = select_mixture(with_domain(documents), balanced_weights(), F.sum("tokens"))
+    # the whole row travels as one column, so that none of its columns is taken for one of the mixture's
+    rows = with_domain(documents.withColumn("mix_row", F.struct(*documents.columns))).select("domain", "lang", "source", "doc_id", "mix_row")
+    taken = select_mixture(rows, balanced_weights(), F.sum("tokens"), tokens=text_tokens(F.col("mix_row.text")))
     repeated = taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(documents.columns)
+    return repeated.select("mix_row.*")
 
 
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,18 +30,22 @@ COVERED_ONE_IN = 20
 QUERY_WORDS = 200_000
 
 
+def inverted(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The content of one shard: each text's first word, the terms, where their positions start, and these."""
+    words = hasher.words(data, offsets)
+    order = np.argsort(words.hashes, kind="stable")
+    ordered = words.hashes[order]
+    heads = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[:len(ordered)])
+    return words.first.astype("<i8"), ordered[heads], np.append(heads, len(order)).astype("<i4"), order.astype("<i4")
+
+
 def build(documents: DataFrame) -> DataFrame:
     """Index every row's whole text. Null texts have no words."""
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_ALPHANUMERIC)
         for batch in batches:
             for at, data, offsets in text_blocks(batch.column(1), SHARD_BYTES):
-                words = hasher.words(data, offsets)
-                order = np.argsort(words.hashes, kind="stable")
-                ordered = words.hashes[order]
-                heads = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[:len(ordered)])
-                ids = batch.column(0).slice(at, len(offsets) - 1)
-                blobs = (words.first.astype("<i8"), ordered[heads], np.append(heads, len(order)).astype("<i4"), order.astype("<i4"))
+                ids, blobs = batch.column(0).slice(at, len(offsets) - 1), inverted(hasher, data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), *(pa.array([b.tobytes()], pa.binary()) for b in blobs)],
                     ["doc_ids", "first", "terms", "heads", "positions"])
@@ -101,11 +105,12 @@ def query_blocks(items: DataFrame) -> list:
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, hasher, shared = 1 + size // (4 * QUERY_WORDS), WordHasher(NOT_ALPHANUMERIC), []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").toPandas()
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").toArrow()
+        names = part.column("item_id").to_pylist()
         found = []
-        for at, data, offsets in text_blocks(pa.array(part.text, pa.string())):
+        for at, data, offsets in text_blocks(part.column("text")):
             words = hasher.words(data, offsets)
-            found += [(None if part.item_id.isna()[at + i] else str(part.item_id[at + i]), words.hashes[a:b])
+            found += [(None if names[at + i] is None else str(names[at + i]), words.hashes[a:b])
                       for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])) if b > a]
         shared.append(items.sparkSession.sparkContext.broadcast(found))
     return shared
@@ -138,6 +143,29 @@ def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Shard]]:
             yield ids.values, Shard(*(b.as_py() for b in blobs))
 
 
+def covered(shard: Shard, blocks: list) -> tuple[np.ndarray, np.ndarray, dict[int, set[str]]]:
+    """For each document of a shard its words, those inside any occurrence of a window, and its items."""
+    cover, items = np.zeros(int(shard.first[-1]) + 1, np.int64), defaultdict(set)
+    for block in blocks:
+        for item, terms in block.value:
+            size = min(WINDOW, len(terms))
+            places = shard.places(terms)
+            missing = np.concatenate(([0], np.cumsum(places < 0)))
+            for at in np.flatnonzero(missing[size:] == missing[:-size]):
+                starts = shard.phrase(places[at:at + size])
+                np.add.at(cover, starts, 1)
+                np.add.at(cover, starts + size, -1)
+                if item is not None:
+                    for document in np.unique(shard.document(starts)).tolist():
+                        items[document].add(item)
+    hit = np.concatenate(([0], np.cumsum(np.cumsum(cover)[:-1] > 0)))[shard.first]
+    return np.diff(shard.first), np.diff(hit), items
+
+
+def is_contaminated(words: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    return (hits > 0) & (COVERED_ONE_IN * hits >= words)
+
+
 def contamination(index: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How far benchmark texts cover each indexed document.
 
@@ -151,34 +179,31 @@ def contamination(index: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, shard in read(batches):
-            cover, items = np.zeros(int(shard.first[-1]) + 1, np.int64), defaultdict(set)
-            for block in blocks:
-                for item, terms in block.value:
-                    size = min(WINDOW, len(terms))
-                    places = shard.places(terms)
-                    missing = np.concatenate(([0], np.cumsum(places < 0)))
-                    for at in np.flatnonzero(missing[size:] == missing[:-size]):
-                        starts = shard.phrase(places[at:at + size])
-                        np.add.at(cover, starts, 1)
-                        np.add.at(cover, starts + size, -1)
-                        if item is not None:
-                            for document in np.unique(shard.document(starts)).tolist():
-                                items[document].add(item)
-            hit = np.concatenate(([0], np.cumsum(np.cumsum(cover)[:-1] > 0)))[shard.first]
-            count, hits = np.diff(shard.first), np.diff(hit)
+            count, hits, items = covered(shard, blocks)
             names = [",".join(sorted(items.get(i, ()))) for i in range(len(ids))]
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(count), pa.array(hits), pa.array([len(items.get(i, ())) for i in range(len(ids))], pa.int64()),
-                 pa.array([hashlib.sha256(n.encode()).hexdigest() for n in names], pa.string()), pa.array((hits > 0) & (COVERED_ONE_IN * hits >= count))],
+                 pa.array([hashlib.sha256(n.encode()).hexdigest() for n in names], pa.string()), pa.array(is_contaminated(count, hits))],
                 ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
 
     return index.mapInArrow(judge, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that aren't contaminated. Rows without a doc_id stay."""
-    found = contamination(settled(build(documents), "phrase-index"), benchmark)
-    return documents.join(settled(found.where("contaminated").select("doc_id"), "contaminated"), "doc_id", "left_anti").select(documents.columns)
+    """The rows, with all their columns, whose text isn't contaminated, whatever their doc_id.
+
+    Each shard is indexed, searched and dropped again, so no row is looked up by its id.
+    """
+    blocks = query_blocks(benchmark)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(NOT_ALPHANUMERIC)
+        for batch in batches:
+            for at, data, offsets in text_blocks(batch.column("text"), SHARD_BYTES):
+                words, hits, _ = covered(Shard(*inverted(hasher, data, offsets)), blocks)
+                yield batch.slice(at, len(words)).filter(pa.array(~is_contaminated(words, hits)))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:

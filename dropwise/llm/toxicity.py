@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled import held_out, training_sample
+from .memory import release_memory
 from .words import NOT_ALPHANUMERIC, WordHasher, text_blocks
 
 TRAINING_ROWS = 6_000
@@ -203,6 +204,8 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         network = fit(pa.array([text for text, _ in rows], pa.string()), np.array([label for _, label in rows], np.int64))
+        del rows
+        release_memory()
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network.p)], pa.binary())], ["parameters"])
 
     sample = training_sample(documents, labels, "toxic", rows).select(F.coalesce("text", F.lit("")).alias("text"), "label")
@@ -240,6 +243,7 @@ def score(documents: DataFrame, network: Network) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(found), pa.array((found >= THRESHOLD).astype(np.int32))],
                 ["doc_id", "held_out", "score", "predicted"])
+        release_memory()
 
     return documents.select("doc_id", held_out(documents["doc_id"]).alias("held_out"), "text").mapInArrow(
         rate, "doc_id long, held_out boolean, score double, predicted int")
@@ -254,6 +258,7 @@ def without_toxic(documents: DataFrame, network: Network) -> DataFrame:
         own.p = shared.value
         for batch in batches:
             yield batch.filter(pa.array(score_texts(own, batch.column("text"), hasher) < THRESHOLD))
+        release_memory()
 
     return documents.mapInArrow(keep, documents.schema)
 
