@@ -27,7 +27,8 @@ from .words import NOT_ALPHANUMERIC, WordHasher, mix, text_blocks
 
 #: Least and greatest inverse document frequency, as natural logarithms of documents over df.
 BAND = (math.log(4), math.log(2000))
-SUBSETS = 64
+#: Parts of the lexicon, and hexadecimal digits of a fingerprint for each of them.
+SUBSETS, DIGITS = 128, 2
 
 
 def distinct_terms(hasher: WordHasher, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -54,9 +55,10 @@ def lexicon(documents: DataFrame, band: tuple[float, float] = BAND) -> np.ndarra
 
 
 class Fingerprinter:
-    """Makes fingerprints: 4 hexadecimal digits for each subset, or dots where it has no term.
+    """Makes fingerprints: two hexadecimal digits for each subset, or dots where it has no term.
 
-    The 64 subsets split half of the lexicon, so that each holds a term or two of a usual text.
+    The subsets split the whole lexicon, so a change of any of its terms changes one of them (but for
+    one change in 256), and each holds a term or two of a usual text.
     """
 
     def __init__(self, terms: np.ndarray):
@@ -69,20 +71,19 @@ class Fingerprinter:
         """From a text's distinct terms. If the subsets hold none of them, all its terms count."""
         if len(self.terms):
             own = found[self.terms[np.minimum(np.searchsorted(self.terms, found), len(self.terms) - 1)] == found]
-            own = own[mix(own) >> np.uint64(63) == 0]
             found = own if len(own) else found
         sums, size = np.zeros(SUBSETS, np.uint64), np.zeros(SUBSETS, np.int64)
-        subset = (mix(found) >> np.uint64(57)).astype(np.int64) % SUBSETS
+        subset = (mix(found) >> np.uint64(32)).astype(np.int64) % SUBSETS
         np.add.at(sums, subset, mix(found ^ np.uint64(0x5bd1e995)))  # a sum doesn't depend on the order of terms
         np.add.at(size, subset, 1)
-        return "".join(f"{int(s) >> 48:04x}" if n else "...." for s, n in zip(mix(sums), size))
+        return "".join(f"{int(s) >> 64 - 4 * DIGITS:0{DIGITS}x}" if n else "." * DIGITS for s, n in zip(mix(sums), size))
 
 
 def likeness(a: str, b: str) -> float:
     """The share of subsets that agree, of those in which either text has terms."""
     if a == b:
         return 1.0
-    pairs = [(a[i:i + 4], b[i:i + 4]) for i in range(0, len(a), 4)]
+    pairs = [(a[i:i + DIGITS], b[i:i + DIGITS]) for i in range(0, len(a), DIGITS)]
     used = [x == y for x, y in pairs if x[0] != "." or y[0] != "."]
     return sum(used) / len(used)
 
@@ -130,7 +131,7 @@ def edit_resistance(documents: DataFrame, terms: np.ndarray) -> DataFrame:
                 yield as_batch(compare_rows([(doc_id, text), (None, following)], printer), 7)
 
     ordered = documents.select("doc_id", "text").repartitionByRange(F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
-    found = settled(ordered.mapInArrow(neighbours, f"{OUTPUT}, part int, first_text string, last_text string"), "fingerprints")
+    found = settled(ordered.mapInArrow(neighbours, f"{OUTPUT}, part int, first_text string, last_text string"), "fingerprints", "zstd")
     edges = found.where(F.col("last_text").isNotNull())
     parts = [r.part for r in edges.select("part").orderBy("part").collect()]  # one for each partition
     following = F.create_map(*(F.lit(x) for pair in zip(parts, parts[1:] + parts[:1]) for x in pair)) if parts else F.create_map(F.lit(0), F.lit(0))

@@ -3,10 +3,12 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from dropwise.llm import mixture, phrase_index
+from dropwise.llm import imatch, mixture, phrase_index
+from dropwise.llm.words import mix
 
 draw = random.Random(2)
 WORDS = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(900)]
@@ -46,3 +48,13 @@ def test_pipeline_on_odd_tables(spark, tmp_path, texts):
     assert bool(stored) == bool(texts)
     assert 92 not in {r.doc_id for r in stored}
     assert sum(r.n_tokens for r in stored) == max((r.start + r.n_tokens for r in stored), default=0)
+
+
+def test_every_term_of_the_lexicon_counts():
+    lexicon = np.unique(mix(np.arange(1, 4001, dtype=np.uint64)))
+    printer = imatch.Fingerprinter(lexicon)
+    text = lexicon[::40]
+    before = printer.of(text)
+    unseen = sum(printer.of(np.delete(text, i)) == before for i in range(len(text)))
+    assert unseen <= 3  # one change in 256 leaves the digits equal
+    assert imatch.likeness(before, printer.of(text[1:])) > 0.95
