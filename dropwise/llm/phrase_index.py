@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .memory import release_memory
 from .tables import settled
 from .words import NOT_ALPHANUMERIC, WordHasher, text_blocks
 
@@ -202,6 +203,7 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFram
             for at, data, offsets in text_blocks(batch.column("text"), SHARD_BYTES):
                 words, hits, _ = covered(Shard(*inverted(hasher, data, offsets)), blocks)
                 yield batch.slice(at, len(words)).filter(pa.array(~is_contaminated(words, hits)))
+        release_memory()
 
     return documents.mapInArrow(keep, documents.schema)
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
+from .memory import release_memory
 
 SHARD_TOKENS = 1 << 21
 #: Encoded words that a worker process keeps, at about 200 bytes each.
@@ -158,6 +159,8 @@ def write(documents: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> N
                         seq, docs, held, tokens = seq + 1, [], [], 0
         if docs:
             yield shard()
+        docs = held = None
+        release_memory()
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, "part int, seq int, doc_ids array<long>, ids binary, width int, tokens long, bounds binary").write.parquet(path)
