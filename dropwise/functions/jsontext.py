@@ -3,7 +3,7 @@
 Spark's JSON reader differs in three ways that matter here: it accepts single-quoted strings
 and NaN unless told otherwise, it ignores text after the first complete value, and it rewrites
 numbers (``1.50`` reads as ``1.5``). ``parse_strict`` and ``is_object`` close the first two
-gaps, ``numbers_as_written`` and ``member`` the third.
+gaps, ``numbers_as_written`` and ``member`` the third, also inside objects and arrays.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)
 # Numbers that the reader may write in another way, and what its own numbers look like.
 REWRITTEN = r"-0|[0-9][.eE]"
 READ_NUMBER = r'^"?-?(?:[0-9.]+(?:E-?[0-9]+)?|Infinity)"?$'
+# An object or array that may hold numbers.
+READ_CONTAINER = r"^[\[{][\s\S]*[0-9][\s\S]*[\]}]$"
+# Stands before numbers that were put in quotes: a private-use character, so no text's own.
+MARK = "\ue0f1"
 
 
 def with_corrupt(schema: T.StructType) -> T.StructType:
@@ -71,19 +75,20 @@ def _at(parsed: Column, path: tuple[str, ...]) -> Column:
 
 
 def numbers_as_written(text: Column, schema: T.StructType, parsed: Column, *paths: tuple[str, ...]) -> Column:
-    """``text`` parsed once more with its numbers in quotes, where a member at one of ``paths``
-    is a number that the reader may have rewritten; NULL elsewhere."""
+    """``text`` parsed once more with its numbers in quotes and marked, where a member at one of ``paths``
+    is or holds a number that the reader may have rewritten; NULL elsewhere."""
     number = F.lit(False)
     for path in paths:
-        number = number | F.coalesce(_at(parsed, path).rlike(READ_NUMBER), F.lit(False))
-    quoted = F.regexp_replace(text, NUMBER, '$1"$2"')
-    return F.when(number & text.rlike(REWRITTEN), F.from_json(quoted, schema, STRICT_OPTIONS))
+        number = number | F.coalesce(_at(parsed, path).rlike(f"{READ_NUMBER}|{READ_CONTAINER}"), F.lit(False))
+    quoted = F.regexp_replace(text, NUMBER, f'$1"{MARK}$2"')
+    return F.when(number & text.rlike(REWRITTEN) & ~text.contains(MARK), F.from_json(quoted, schema, STRICT_OPTIONS))
 
 
 def member(parsed: Column, written: Column, *path: str) -> Column:
-    """The text of a member: numbers as written, objects and arrays as the reader gives them."""
+    """The text of a member: numbers as written, objects and arrays as compact JSON."""
     plain = _at(parsed, path)
-    return F.when(plain.rlike(READ_NUMBER), F.coalesce(_at(written, path), plain)).otherwise(plain)
+    unmarked = F.regexp_replace(_at(written, path), f'"{MARK}([^"]*)"|^{MARK}', "$1")
+    return F.when(plain.rlike(f"{READ_NUMBER}|{READ_CONTAINER}"), F.coalesce(unmarked, plain)).otherwise(plain)
 
 
 def string_schema(names: list[str]) -> T.StructType:

@@ -32,3 +32,8 @@ def test_numbers_in_notices(spark):
 def test_schema_bodies_are_flat_objects():
     assert parse_schema_body('{"id":"string","n":"int"}') == [("id", "string"), ("n", "int")]
     assert [parse_schema_body(b) for b in ('[["id","string"]]', "[1]", '["abc"]', '{"a":{"b":"string"}}', "{}", "1")] == [None] * 6
+
+
+def test_numbers_inside_members_read_as_written(spark):
+    texts = ['{"a":{"b": 1.50,"c":[2e3,-0,"1.50","x"]},"b":"{\\"b\\": 1.50}"}', '{"a":[1.0, {"k":"2.0"}],"b":-0.0}']
+    assert _read(spark, texts) == [('{"b":1.50,"c":[2e3,-0,"1.50","x"]}', '{"b": 1.50}', False), ('[1.0,{"k":"2.0"}]', "-0.0", False)]
