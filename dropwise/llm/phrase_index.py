@@ -25,6 +25,8 @@ from .tables import settled
 from .words import NOT_ALPHANUMERIC, WordHasher, text_blocks
 
 SHARD_BYTES = 1 << 22
+#: Text indexed at once where no index is kept.
+PASSING_BYTES = 1 << 20
 WINDOW = 13
 #: Documents are contaminated if benchmark windows cover at least one word in so many.
 COVERED_ONE_IN = 20
@@ -200,7 +202,7 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFram
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_ALPHANUMERIC)
         for batch in batches:
-            for at, data, offsets in text_blocks(batch.column("text"), SHARD_BYTES):
+            for at, data, offsets in text_blocks(batch.column("text"), PASSING_BYTES):
                 words, hits, _ = covered(Shard(*inverted(hasher, data, offsets)), blocks)
                 yield batch.slice(at, len(words)).filter(pa.array(~is_contaminated(words, hits)))
         release_memory()
