@@ -10,6 +10,7 @@ shingles instead, and pivots are chosen inside:
 2. Each set's 48 smallest shingle hashes are its sketch. Of a linked pair's union, four fifths are
    shared, so the two sketches share at least 16 hashes (fewer than that has a chance below
    1e-11), or four fifths of a smaller set. Texts whose sketches share less with all others end here.
+   Most end sooner: of the 20 smallest hashes, linked texts share at least two (with the same chance).
 3. The others are divided again by the shingles that are rarest among themselves, so passages that
    many texts share don't bring them together. Each such shingle is a region.
 4. A region's pivot is its most central text. Texts within 0.2 of it are its cell and linked
@@ -38,6 +39,7 @@ from .tables import settled
 from .words import WHITE_SPACE, WordHasher, mix, shingle_sets, text_blocks
 
 SKETCH, SHARED = 48, 16
+FEW, FEW_SHARED = 20, 2
 #: Texts whose sets are handed on at once. Whole sets are larger than their texts.
 SLICE = 500
 
@@ -106,6 +108,18 @@ def similar_size(x: Column, y: Column) -> Column:
     return (5 * x >= 4 * y) & (5 * y >= 4 * x)
 
 
+def once(rows: DataFrame) -> DataFrame:
+    """One row for each node. Only rows that `times` marks as repeated are shuffled for it."""
+    return rows.where("times = 1").unionByName(rows.where("times > 1").dropDuplicates(["node"]))
+
+
+def in_company(nodes: DataFrame) -> DataFrame:
+    """The nodes that share enough of their few smallest hashes with others to have a link."""
+    few = nodes.select("node", F.explode(F.slice("sketch", 1, FEW)).alias("shingle"))
+    common = few.groupBy("shingle").count().where(F.col("count") > 1).select("shingle")
+    return few.join(common, "shingle").groupBy("node").count().where(F.col("count") >= FEW_SHARED).select("node")
+
+
 def regions(nodes: DataFrame) -> DataFrame:
     """shingle, node, doc_id, n and shared (of its sketch) for texts that may have a link."""
     postings = nodes.select("node", "doc_id", "n", F.explode("sketch").alias("shingle"))
@@ -133,15 +147,15 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def node_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all components of texts with different sets.
 
-    nodes: node, n, sketch and the doc_id of a text with that set.
+    nodes: node, n, sketch, the doc_id of a text with that set and how many times that row is there.
     """
     found = settled(regions(nodes), "regions")
     centre = found.groupBy("shingle").agg(F.min(F.struct(-F.col("shared") / F.least("n", F.lit(SKETCH)), "doc_id", "node", F.col("n").alias("size"))).alias("c"))
     found = found.join(centre.select("shingle", F.col("c.node").alias("pivot"), F.col("c.size").alias("size")), "shingle")
     found = settled(found, "regions")
-    members = settled(nodes.select("node", "doc_id").join(found.select("node").distinct(), "node", "left_semi"), "members")
+    members = settled(nodes.select("node", "doc_id", "times").join(found.select("node").distinct(), "node", "left_semi"), "members")
     sets = whole_sets(documents.join(members, "doc_id", "left_semi"))
-    sets = settled(sets.join(members, "node", "left_semi").dropDuplicates(["node"]), "sets")
+    sets = once(settled(sets.join(members.select("node", "times"), "node"), "sets")).drop("times")
 
     spokes = found.where((F.col("node") != F.col("pivot")) & similar_size(F.col("n"), F.col("size")))
     spokes = settled(overlaps(spokes.select(F.col("node").alias("x"), F.col("pivot").alias("y")).distinct(), sets), "spokes")
@@ -156,8 +170,8 @@ def node_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     shingles = sets.join(left.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     own = Window.partitionBy("node")
-    ranked = shingles.join(left, "node").join(common, "shingle").withColumn(
-        "place", F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle")))
+    ranked = shingles.join(common, "shingle").withColumn("rank", F.row_number().over(own.orderBy("holders", "shingle")) - F.count("*").over(own))
+    ranked = ranked.join(left, "node").withColumn("place", F.col("n") + F.col("rank")).drop("rank", "holders")
     ranked = settled(ranked.where(F.col("place") <= F.floor(F.col("n") / 5) + 1).join(home, "node", "left"), "ranked")
     x, y = ranked.alias("x"), ranked.alias("y")
     # the first shingle that two sets share leaves only what comes after it for the rest of the overlap
@@ -165,7 +179,9 @@ def node_links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     apart = (F.col("x.home.y") == F.col("y.home.y")) & (F.abs(F.col("x.home.distance") - F.col("y.home.distance")) > 0.2 + 1e-9)
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
                    & similar_size(F.col("x.n"), F.col("y.n")) & (9 * overlap >= 4 * (F.col("x.n") + F.col("y.n"))) & ~F.coalesce(apart, F.lit(False)))
-    more = overlaps(pairs.select(F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct(), sets)
+    pairs = settled(pairs.select(F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct(), "pairs")
+    compared = pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct()
+    more = overlaps(pairs, sets.join(compared, "node", "left_semi"))
     return links.union(more.where("linked").select("x", "y"))
 
 
@@ -174,10 +190,12 @@ def linked_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     doc_id, and `first`, the smallest doc_id of its component with the node that has it."""
     rows = settled(sketches(documents), "sketches")
     full = rows.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    classes = settled(full.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "classes")
-    nodes = full.join(classes, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
-    found = components(node_links(documents, nodes.select("node", "doc_id", "n", "sketch")))
-    classes = settled(classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "classes")
+    texts = full.groupBy("node", "doc_id").agg(F.count("*").alias("times"))
+    classes = settled(texts.groupBy("node").agg(F.min(F.struct("doc_id", "times")).alias("text")).select("node", "text.*"), "classes")
+    nodes = once(full.join(classes, ["node", "doc_id"]))
+    nodes = settled(nodes.join(in_company(nodes), "node", "left_semi"), "nodes")
+    found = components(node_links(documents, nodes))
+    classes = settled(classes.drop("times").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "classes")
     first = classes.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
     return rows.drop("sketch"), classes.join(first, "component").select("node", "doc_id", "first")
 
