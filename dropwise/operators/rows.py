@@ -58,12 +58,13 @@ def _chain(pairs: list[tuple[Column, Column]]) -> Column:
     return expr if expr is not None else F.lit(None)
 
 
-def bind_lines(lines: DataFrame, sources: list[Source], line: str = "line") -> DataFrame:
+def bind_lines(lines: DataFrame, sources: list[Source], line: str = "line", keep_empty: bool = False) -> DataFrame:
     """Bind routed lines (with ``source_key``) to their source's input schema.
 
     Adds ``fields`` (the split fields for delimited sources, NULL for json), ``n_fields``,
     ``values`` (bound input columns as text) and ``reason`` (``short_row`` for fewer
     fields than input columns, ``bad_json`` for a json line that is not one object).
+    ``keep_empty`` keeps empty fields at the end of a line instead of dropping them.
     """
     key = F.col("source_key")
     src = F.col(line)
@@ -83,7 +84,7 @@ def bind_lines(lines: DataFrame, sources: list[Source], line: str = "line") -> D
         else:
             fields_pairs.append((cond, F.split(src, s.delimiter, -1)))
     df = df.withColumn("_parts", _chain(fields_pairs).cast(T.ArrayType(T.StringType())))
-    df = df.withColumn("fields", F.when(F.col("_parts").isNotNull(), drop_trailing_empty(src, F.col("_parts"))))
+    df = df.withColumn("fields", F.col("_parts") if keep_empty else F.when(F.col("_parts").isNotNull(), drop_trailing_empty(src, F.col("_parts"))))
     df = df.drop("_parts")
     df = df.withColumn("n_fields", F.when(F.col("fields").isNotNull(), F.size("fields")))
     for s in sources:
