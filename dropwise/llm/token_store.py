@@ -31,7 +31,7 @@ from .memory import release_memory
 
 SHARD_TOKENS = 1 << 21
 #: Encoded words that a worker process keeps, at about 200 bytes each.
-MEMO_WORDS = 1_200_000
+MEMO_WORDS = 600_000
 
 
 class EliasFano:
