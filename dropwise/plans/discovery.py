@@ -14,7 +14,7 @@ from dropwise.operators.paths import OK, extract_object_path
 from dropwise.operators.routing import route
 from dropwise.operators.rows import value_failed
 from dropwise.plans.landing import Landing
-from dropwise.sources.config import Source
+from dropwise.sources.config import JobConfig, Source
 
 MIN_SCORE = 0.5
 
@@ -84,18 +84,22 @@ def propose(scored: DataFrame) -> DataFrame:
                       "score", "runner_up", "runner_up_score")
 
 
+def guess_unrouted(lines: DataFrame, config: JobConfig) -> DataFrame:
+    """Propose a source for each file that no matcher takes. lines: object_path, line_no and line of all files."""
+    sources = list(config.sources)
+    routes = config.routes_frame(lines.sparkSession).select("source_key", "pattern_matcher")
+    profiles = learn_profiles(route(lines, routes, path="object_path"), sources)
+    b = F.broadcast(routes)
+    unrouted = lines.join(b, F.col("object_path").contains(b["pattern_matcher"]), "left_anti")
+    unrouted = unrouted.filter(~F.col("object_path").endswith("/"))
+    return propose(score_objects(unrouted, sources, profiles))
+
+
 def guess_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Propose a source for each stored object that no matcher takes, from what the
     routed lines of each source look like."""
     landing = Landing.from_dir(spark, tables_dir)
-    sources = list(landing.config().sources)
-    routes = spark.createDataFrame([(s.key, s.matcher) for s in sources], "source_key string, pattern_matcher string")
-    routed = route(landing.store.lines, routes, path="object_path")
-    profiles = learn_profiles(routed, sources)
-    b = F.broadcast(routes)
-    unrouted = landing.store.lines.join(b, F.col("object_path").contains(b["pattern_matcher"]), "left_anti")
-    unrouted = unrouted.filter(~F.col("object_path").endswith("/"))
-    return propose(score_objects(unrouted, sources, profiles))
+    return guess_unrouted(landing.store.lines, landing.config())
 
 
 def forecast_hourly(spark: SparkSession, tables_dir: str, history_days: int = 7) -> DataFrame:

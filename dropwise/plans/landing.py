@@ -132,7 +132,16 @@ def route_deliveries(extracted: DataFrame, config: JobConfig) -> DataFrame:
 
 def plan_deliveries(extracted: DataFrame, routed: DataFrame, store, config: JobConfig, persist: bool = True) -> LoadFrames:
     """``plan_load`` for notices that already have their paths and sources."""
-    matched = store.resolve(routed)
+    return plan_files(extracted, routed, store.resolve(routed), store, config, persist)
+
+
+def no_notices(spark: SparkSession) -> DataFrame:
+    """No extracted notices, for loads whose deliveries are already routed."""
+    return spark.createDataFrame([], "message_id long, publish_time timestamp, body string, path string, status string")
+
+
+def plan_files(extracted: DataFrame, routed: DataFrame, matched: DataFrame, store, config: JobConfig, persist: bool = True) -> LoadFrames:
+    """``plan_load`` for deliveries whose files are known."""
     if persist:
         # Reused by the line read, the quarantine (missing files) and reconciliation.
         matched = matched.persist(StorageLevel.MEMORY_AND_DISK)

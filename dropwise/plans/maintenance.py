@@ -16,7 +16,7 @@ from dropwise.operators import sinks
 from dropwise.operators.paths import OK
 from dropwise.operators.resolve import MISSING
 from dropwise.operators.rows import BAD_VALUE
-from dropwise.plans.landing import MISSING_FILE, QUARANTINE_SCHEMA, plan_deliveries, route_deliveries
+from dropwise.plans.landing import MISSING_FILE, QUARANTINE_SCHEMA, no_notices, plan_deliveries, route_deliveries
 from dropwise.session import settled
 from dropwise.sources.config import JobConfig, Source
 from dropwise.streaming.ingest import DELIVERY_SCHEMA, IngestTargets, committed_batches, create_targets, write_load
@@ -91,7 +91,7 @@ def retry_missing_files(spark: SparkSession, targets: IngestTargets, config: Job
             rejects = sinks.planned(spark, location, plan, spark.createDataFrame([], DELIVERY_SCHEMA))
             routed = rejects.join(F.broadcast(config.routes_frame(spark)), "source_key").select(
                 "message_id", "publish_time", "path", "source_key", "output_table")
-            write_load(plan_deliveries(_no_notices(spark), routed, store, config), targets, plan)
+            write_load(plan_deliveries(no_notices(spark), routed, store, config), targets, plan)
             remove_rejects(spark, location, rejects, plan)
             done += 1
 
@@ -102,11 +102,6 @@ def remove_rejects(spark: SparkSession, location: str, rejects: DataFrame, chang
     remove_rows(spark, location, missing, ["source_key", "path", "reason"], change_id)
 
 
-def _no_notices(spark: SparkSession) -> DataFrame:
-    """No extracted notices, for loads whose deliveries are already routed."""
-    return spark.createDataFrame([], "message_id long, publish_time timestamp, body string, path string, status string")
-
-
 def onboard_source(spark: SparkSession, targets: IngestTargets, config: JobConfig, key: str, store, checkpoint: str) -> None:
     """Load all deliveries that the ingest has taken so far for a source that it didn't know.
 
@@ -122,7 +117,7 @@ def onboard_source(spark: SparkSession, targets: IngestTargets, config: JobConfi
     taken = sinks.planned(spark, targets.deliveries, f"onboard-{key}", taken).withColumn("status", F.lit(OK))
     source = config.only(key)
     routed = route_deliveries(taken, source)
-    write_load(plan_deliveries(_no_notices(spark), routed, store, source), targets, f"onboard-{key}")
+    write_load(plan_deliveries(no_notices(spark), routed, store, source), targets, f"onboard-{key}")
 
 
 def evolve_table(spark: SparkSession, targets: IngestTargets, source: Source, lines: DataFrame) -> None:
