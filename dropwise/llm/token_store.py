@@ -32,22 +32,24 @@ from .memory import release_memory
 SHARD_TOKENS = 1 << 21
 #: Encoded words that a worker process keeps, at about 200 bytes each.
 MEMO_WORDS = 600_000
+#: Documents whose boundaries are looked up at once.
+DOCUMENTS_READ = 4_096
 
 
 class EliasFano:
     """A non-decreasing sequence of integers in near-minimal space, with random access."""
 
-    SAMPLE = 64
+    #: Place of the r-th one in each byte.
+    ONES = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable")
 
     def __init__(self, data: bytes):
         self.size, self.low_bits = struct.unpack_from("<QB", data)
         low = -(-self.size * self.low_bits // 8)
-        self.low = np.frombuffer(data, np.uint8, low, 9)
-        self.high = np.frombuffer(data, np.uint8, offset=9 + low)
-        ones = np.cumsum(np.bitwise_count(self.high), dtype=np.int64)
-        #: Byte in which every SAMPLE-th one lies, and the number of ones before it.
-        self.at = np.searchsorted(ones, np.arange(0, self.size, self.SAMPLE), "right")
-        self.before = ones[self.at] - np.bitwise_count(self.high[self.at])
+        self.low = np.frombuffer(data[9:9 + low] + bytes(8), np.uint8)
+        self.high = np.frombuffer(data[9 + low:] + bytes((low + 9 - len(data)) % 8), np.uint8).reshape(-1, 8)
+        #: The number of ones before each eight bytes of high bits.
+        self.before = np.cumsum(np.bitwise_count(self.high).sum(axis=1, dtype=np.int64))
+        self.before = np.append(0, self.before[:-1])
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
@@ -59,24 +61,19 @@ class EliasFano:
         high[(values >> np.uint64(bits)).astype(np.int64) + np.arange(n)] = 1
         return struct.pack("<QB", n, bits) + np.packbits(low.ravel(), bitorder="little").tobytes() + np.packbits(high, bitorder="little").tobytes()
 
-    def __getitem__(self, i: int) -> int:
-        """The i-th value: select the i-th one in the high bits, then add the low bits."""
-        if not 0 <= i < self.size:
-            raise IndexError(i)
-        byte, rank = int(self.at[i // self.SAMPLE]), int(self.before[i // self.SAMPLE])
-        while rank + (ones := int(self.high[byte]).bit_count()) <= i:
-            byte, rank = byte + 1, rank + ones
-        place = byte * 8 + [k for k in range(8) if self.high[byte] >> k & 1][i - rank]
-        first, value = i * self.low_bits, 0
-        for k in range(self.low_bits):
-            value |= int(self.low[(first + k) // 8] >> (first + k) % 8 & 1) << k
-        return (place - i) << self.low_bits | value
-
-    def values(self) -> np.ndarray:
-        """All values at once."""
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.size] - np.arange(self.size)
-        low = np.unpackbits(self.low, count=self.size * self.low_bits, bitorder="little").reshape(self.size, self.low_bits)
-        return (high << self.low_bits) + low.astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
+    def select(self, wanted: np.ndarray) -> np.ndarray:
+        """The values at the wanted places: find each place's one in the high bits, then add the low bits."""
+        if len(wanted) and not 0 <= wanted.min() <= wanted.max() < self.size:
+            raise IndexError(f"places {wanted.min()} to {wanted.max()} of {self.size}")
+        word = np.searchsorted(self.before, wanted, "right") - 1
+        some, rank = self.high[word], wanted - self.before[word]
+        ones = np.cumsum(np.bitwise_count(some), axis=1, dtype=np.int64)
+        byte, row = np.count_nonzero(ones <= rank[:, None], axis=1), np.arange(len(wanted))
+        rank -= np.where(byte > 0, ones[row, byte - 1], 0)
+        high = word * 64 + byte * 8 + self.ONES[some[row, byte], rank] - wanted
+        first = wanted * self.low_bits
+        low = self.low[(first // 8)[:, None] + np.arange(8)].view("<u8")[:, 0] >> (first % 8).astype(np.uint64)
+        return (high << self.low_bits) + (low & np.uint64((1 << self.low_bits) - 1)).astype(np.int64)
 
 
 class Encoder:
@@ -181,12 +178,15 @@ def document_index(spark: SparkSession, path: str) -> DataFrame:
             for row in range(batch.num_rows):
                 part, seq, doc_ids, data, width, bounds = (c[row] for c in batch.columns)
                 ids = np.frombuffer(data.as_buffer(), f"<u{width.as_py()}")
-                edges = EliasFano(bounds.as_py()).values()
-                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-                n = len(sums)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(part, n), pa.repeat(seq, n), doc_ids.values, pa.array(edges[:-1]), pa.array(np.diff(edges)), pa.array(sums, pa.int64())],
-                    ["part", "seq", "doc_id", "inside", "n_tokens", "ids_crc32"])
+                places = EliasFano(bounds.as_py())
+                for at in range(0, len(doc_ids), DOCUMENTS_READ):
+                    some = doc_ids.values[at:at + DOCUMENTS_READ]
+                    n = len(some)
+                    edges = places.select(np.arange(at, at + n + 1))
+                    sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(part, n), pa.repeat(seq, n), some, pa.array(edges[:-1]), pa.array(np.diff(edges)), pa.array(sums, pa.int64())],
+                        ["part", "seq", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
     shards = spark.read.parquet(path)
     parts = shards.groupBy("part").agg(F.sum("tokens").alias("all"))
