@@ -27,6 +27,8 @@ from .tables import settled
 from .words import WordHasher, mix, text_blocks
 
 LENGTH, ANCHOR = 200, 50
+#: Two hashes, of 96 bits in all, by which a text is known.
+TEXT = ["text_key", "text_check"]
 SHARD_BYTES = 1 << 18
 #: An anchor with more different blocks is handled by counting.
 SHARD_BLOCKS = 1_000
@@ -60,12 +62,12 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Rec
 
 
 def blocks(texts: DataFrame) -> DataFrame:
-    """anchor, block (a hash of its bytes), place, text_key, first (byte) and starts (number of
-    strings) of all blocks. texts: text_key and text."""
+    """anchor, block (a hash of its bytes), place, text_key, text_check, first (byte) and starts (number
+    of strings) of all blocks. texts: text_key, text_check and text. Copies of a text have equal places."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = byte_hasher()
         for batch in batches:
-            for at, data, offsets in text_blocks(batch.column(1)):
+            for at, data, offsets in text_blocks(batch.column(2)):
                 if len(data) < LENGTH:
                     continue
                 sums, n = hasher.sums(data), len(data)
@@ -79,30 +81,35 @@ def blocks(texts: DataFrame) -> DataFrame:
                 first = np.flatnonzero(border)
                 last = np.append(first[1:], len(anchor))
                 first, last = first[valid[first]], last[valid[first]]
-                keys = batch.column(0).to_numpy(zero_copy_only=False)[at + text[first]]
+                keys, checks = (batch.column(i).to_numpy(zero_copy_only=False)[at + text[first]] for i in (0, 1))
                 inside = first - offsets[text[first]]
                 block = mix(hasher.span(sums, first, last - 1 + LENGTH) + (last - first).astype(np.uint64))
-                place = mix(keys.view(np.uint64) ^ mix(inside.astype(np.uint64)))
+                place = mix(keys.view(np.uint64) ^ mix(inside.astype(np.uint64) ^ mix(checks.astype(np.uint64))))
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(x.view(np.int64)) for x in (grams[anchor[first]], block, place)), pa.array(keys), pa.array(inside), pa.array(last - first)],
-                    ["anchor", "block", "place", "text_key", "first", "starts"])
+                    [*(pa.array(x.view(np.int64)) for x in (grams[anchor[first]], block, place)), pa.array(keys), pa.array(checks), pa.array(inside), pa.array(last - first)],
+                    ["anchor", "block", "place", "text_key", "text_check", "first", "starts"])
 
-    return texts.mapInArrow(cut, "anchor long, block long, place long, text_key long, first long, starts long")
+    return texts.mapInArrow(cut, "anchor long, block long, place long, text_key long, text_check int, first long, starts long")
 
 
 def block_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """anchor, block and bytes of the wanted blocks."""
+    """anchor, block and bytes of the wanted blocks.
+
+    The join sorts texts by their keys, so copies follow each other and only the first is cut up."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in small(batches):
             rows = []
-            for text, items in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
+            for *key, text, items in zip(*(c.to_pylist() for c in batch.columns)):
+                if key == last:
+                    continue
+                last, data = key, text.encode()
                 rows += [(i["anchor"], i["block"], data[i["first"]:i["first"] + i["starts"] - 1 + LENGTH]) for i in items]
             columns = zip(*rows) if rows else [[]] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["anchor", "block", "bytes"])
 
-    listed = wanted.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "block", "first", "starts")).alias("items"))
-    return texts.join(listed, "text_key").select("text", "items").mapInArrow(extract, "anchor long, block long, bytes binary").dropDuplicates(["anchor", "block"])
+    listed = wanted.groupBy(*TEXT).agg(F.collect_set(F.struct("anchor", "block", "first", "starts")).alias("items"))
+    return texts.join(listed, TEXT).select(*TEXT, "text", "items").mapInArrow(extract, "anchor long, block long, bytes binary").dropDuplicates(["anchor", "block"])
 
 
 def repeated_starts(pieces: list[bytes]) -> list[np.ndarray]:
@@ -159,20 +166,21 @@ def counted(parts: DataFrame) -> DataFrame:
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """text_key, first and last: runs of starts of repeated strings. texts: text_key and text."""
+    """text_key, text_check, first and last: runs of starts of repeated strings. texts: text_key,
+    text_check and text."""
     found = settled(blocks(texts), "blocks")
     kinds = found.groupBy("anchor", "block").agg(F.min("place").alias("low"), F.max("place").alias("high"))
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("low").alias("a"), F.max("high").alias("b")).where("a != b")
     kinds = settled(kinds.join(anchors.select("anchor", "kinds"), "anchor"), "kinds")
     shared = settled(found.join(kinds, ["anchor", "block"]), "shared")
-    whole = shared.where("low != high").select("text_key", "first", (F.col("first") + F.col("starts") - 1).alias("last"))
+    whole = shared.where("low != high").select(*TEXT, "first", (F.col("first") + F.col("starts") - 1).alias("last"))
 
     wanted = shared.where((F.col("kinds") > 1) & (F.col("place") == F.col("low")))
     parts = settled(block_texts(texts, wanted).join(kinds.select("anchor", "block", "kinds"), ["anchor", "block"]), "parts")
     few, many = F.col("kinds") <= SHARD_BLOCKS, F.col("kinds") > SHARD_BLOCKS
     single = sorted_shards(parts.where(few).select("anchor", "block", "bytes")).union(counted(parts.where(many)))
     single = shared.where("low = high").join(single, ["anchor", "block"])
-    return whole.union(single.select("text_key", F.col("first") + F.col("start"), F.col("first") + F.col("stop")))
+    return whole.union(single.select(*TEXT, F.col("first") + F.col("start"), F.col("first") + F.col("stop")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -182,10 +190,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Texts are UTF-8 bytes; strings are judged on the texts as given, and never cross them. Null and
     empty texts, and texts under 200 bytes, stay whole. Repeated rows repeat each other.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    copies = rows.groupBy("text_key").agg(F.count("*").alias("copies"))
-    ranges = repeated_ranges(rows.select("text_key", "text"))
-    ranges = ranges.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns({
+        "text_key": F.xxhash64("text"), "text_check": F.hash("text")})
+    copies = rows.groupBy(*TEXT).agg(F.count("*").alias("copies"))
+    ranges = repeated_ranges(rows.select(*TEXT, "text"))
+    ranges = ranges.groupBy(*TEXT).agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
@@ -194,9 +203,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             first, last = (ranges.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for text, copies, a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), edges, edges[1:]):
                 data = np.frombuffer(text.encode(), np.uint8)
+                if copies > 1 and len(data) >= LENGTH:  # its copies repeat it throughout
+                    result.append((len(data), len(data), 1, hashlib.sha256().hexdigest()))
+                    continue
                 cover = np.zeros(len(data) + 1, np.int64)
-                if copies > 1 and len(data) >= LENGTH:
-                    cover[[0, -1]] = 1, -1
                 np.add.at(cover, first[a:b], 1)
                 np.add.at(cover, last[a:b] + LENGTH, -1)
                 gone = np.cumsum(cover)[:-1] > 0
@@ -207,7 +217,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string())))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    joined = rows.join(copies.join(ranges, "text_key", "left"), "text_key").select("doc_id", "text", "copies", "ranges")
+    joined = rows.join(copies.join(ranges, TEXT, "left"), TEXT).select("doc_id", "text", "copies", "ranges")
     return joined.mapInArrow(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

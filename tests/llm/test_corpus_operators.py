@@ -165,16 +165,20 @@ def test_token_store_round_trip(documents, empty):
     assert token_store.store_documents(empty).count() == 0
 
 
-def test_elias_fano_selects():
-    values = np.sort(np.random.default_rng(1).integers(0, 9999, 500))
+@pytest.mark.parametrize("top", [0, 1, 9999, 1 << 40])
+def test_elias_fano_selects(top):
+    values = np.sort(np.random.default_rng(1).integers(0, top + 1, 500))
     coded = token_store.EliasFano(token_store.EliasFano.encode(values))
-    assert coded.values().tolist() == values.tolist() == [coded[i] for i in range(500)]
+    places = np.random.default_rng(2).permutation(500)
+    assert coded.select(places).tolist() == values[places].tolist() and coded.select(places[:0]).tolist() == []
+    for wrong in (-1, 500):
+        with pytest.raises(IndexError):
+            coded.select(np.array([0, wrong]))
 
 
-@pytest.mark.parametrize("limit", [1, 1000])
-def test_repeated_bytes(documents, monkeypatch, limit):
-    monkeypatch.setattr(repeats, "SHARD_BLOCKS", limit)
-    seen, rows = {}, [(i, (t or "").encode()) for i, t in ROWS]
+def without_repeats(texts):
+    """What the operator returns for (doc_id, text), found by looking every string up."""
+    seen, rows = {}, [(i, (t or "").encode()) for i, t in texts]
     for _, data in rows:
         for k in range(len(data) - 199):
             seen[data[k:k + 200]] = seen.get(data[k:k + 200], 0) + 1
@@ -183,7 +187,28 @@ def test_repeated_bytes(documents, monkeypatch, limit):
         gone = {j for k in range(len(data) - 199) if seen[data[k:k + 200]] > 1 for j in range(k, k + 200)}
         kept = bytes(b for j, b in enumerate(data) if j not in gone)
         expected.append((doc_id or 0, len(data), len(gone), sum(j - 1 not in gone for j in gone), hashlib.sha256(kept).hexdigest()))
-    assert sorted((r[0] or 0, *r[1:]) for r in repeats.remove_repeats(documents).collect()) == sorted(expected)
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_repeated_bytes(documents, monkeypatch, limit):
+    monkeypatch.setattr(repeats, "SHARD_BLOCKS", limit)
+    assert sorted((r[0] or 0, *r[1:]) for r in repeats.remove_repeats(documents).collect()) == without_repeats(ROWS)
+
+
+def test_repeated_bytes_beside_many_copies(spark):
+    other = " ".join(draw.choices(WORDS, k=90))
+    texts = [BASE] * 80 + [BASE[:300] + other, other + BASE[250:], BASE[:199], "x" + BASE[100:300]] + [other[:260]] * 20
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, repeats.remove_repeats(rows).collect())) == without_repeats(enumerate(texts))
+
+
+def test_copies_are_cut_up_once(spark):
+    rows = spark.createDataFrame([(BASE,)] * 50, "text string").withColumns({"text_key": F.lit(1).cast("long"), "text_check": F.lit(2)})
+    found = repeats.blocks(rows.select("text_key", "text_check", "text"))
+    assert found.select("place").distinct().count() * 50 == found.count()
+    listed = repeats.block_texts(rows, found)
+    assert listed.count() == found.select("anchor", "block").distinct().count()
 
 
 def test_suffix_order():
