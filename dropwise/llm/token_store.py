@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
-from .memory import release_memory
+from .memory import kept_in_worker, release_memory, small_batches
 
 SHARD_TOKENS = 1 << 21
 #: Encoded words that a worker process keeps, at about 200 bytes each.
@@ -97,9 +97,7 @@ class Encoder:
         self.width = 2 if size <= 1 << 16 else 4
         #: Whether a token starts with a space, which byte-level vocabularies write as Ġ.
         self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)]) if self.cuts else None
-        # This code reaches executors by value, anew for each task. What is to outlive a task in its
-        # worker process therefore hangs on an installed module.
-        self.known: dict[str, bytes] = vars(tokenizers).setdefault("encoded_words", {}).setdefault(tokenizer, {})
+        self.known: dict[str, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -135,7 +133,7 @@ def write(documents: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> N
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, seq, docs, held, tokens = Encoder(tokenizer), TaskContext.get().partitionId(), 0, [], [], 0
+        encoder, part, seq, docs, held, tokens = kept_in_worker(("encoder", tokenizer), lambda: Encoder(tokenizer)), TaskContext.get().partitionId(), 0, [], [], 0
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
 
         def shard() -> pa.RecordBatch:
@@ -160,7 +158,9 @@ def write(documents: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> N
         release_memory()
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, "part int, seq int, doc_ids array<long>, ids binary, width int, tokens long, bounds binary").write.parquet(path)
+    shards = ordered.mapInArrow(encode, "part int, seq int, doc_ids array<long>, ids binary, width int, tokens long, bounds binary")
+    with small_batches(documents.sparkSession, 500):
+        shards.write.parquet(path)
 
 
 SHARD = pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("ids", pa.binary()),
