@@ -180,7 +180,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, sample: int = S
     homes, probes = listed(vectors, model), probed(queries, model)
     parts = pieces(homes, lists, PART)
     groups = packed(probes, pieces(probes, lists, GROUP), "group", "asked").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    found = compared(groups.join(packed(homes, parts, "part", "vectors"), ["list", "part"]), model, k + 1)
+    # The sizes of packed arrays are underestimated, so without the hint all vectors could be broadcast through the driver.
+    found = compared(groups.hint("merge").join(packed(homes, parts, "part", "vectors"), ["list", "part"]), model, k + 1)
     found = found.where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

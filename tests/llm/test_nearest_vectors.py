@@ -52,3 +52,13 @@ def test_few_and_no_vectors(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0], 1), (5, [1.0, 3.0], 1)], TYPES)
     assert [tuple(r) for r in nearest_vectors.nearest(one, one.where("vec_id = 0")).collect()] == [(0, 1, 5, 1.0)]
     assert nearest_vectors.nearest(one.limit(0), one).count() == 0
+
+
+def test_vectors_are_not_broadcast(spark, capsys):
+    rows = [(i, [float(i % 7), float(i % 11), 1.0], 1) for i in range(300)]
+    vectors = spark.createDataFrame(rows, TYPES)
+    found = nearest_vectors.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+    assert found.count() == 30 and len(found.collect()) == 30
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
