@@ -1,5 +1,8 @@
 """JSON texts made up for the test: what counts as one object, and how numbers read."""
 
+from pyspark.sql import functions as F
+
+from dropwise.functions.jsontext import numbers_as_written, parse_strict, string_schema
 from dropwise.operators.paths import extract_object_path
 from dropwise.operators.rows import json_columns
 from dropwise.sources.config import parse_schema_body
@@ -37,3 +40,12 @@ def test_schema_bodies_are_flat_objects():
 def test_numbers_inside_members_read_as_written(spark):
     texts = ['{"a":{"b": 1.50,"c":[2e3,-0,"1.50","x"]},"b":"{\\"b\\": 1.50}"}', '{"a":[1.0, {"k":"2.0"}],"b":-0.0}']
     assert _read(spark, texts) == [('{"b":1.50,"c":[2e3,-0,"1.50","x"]}', '{"b": 1.50}', False), ('[1.0,{"k":"2.0"}]', "-0.0", False)]
+
+
+def test_lines_are_parsed_again_only_for_numbers_that_change(spark):
+    schema = string_schema(["a"])
+    texts = {'{"a":21.5,"b":"2026-03-01"}': False, '{"a":-3, "b":0}': False, '{"a":1.50}': True, '{"a":-0}': True,
+             '{"a":[1, 2e3]}': True, '{"a":12345678.5}': True}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    again = numbers_as_written(F.col("t"), schema, parse_strict(F.col("t"), schema), ("a",))
+    assert {r.t: r.again for r in rows.select("t", again.isNotNull().alias("again")).collect()} == texts
