@@ -73,7 +73,8 @@ def extend_history(rows: DataFrame, location: str) -> None:
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most BUCKETS values
     if touched:
         old = sinks.read_table(spark, location).filter(F.col("bucket").isin(touched)).select(*new.columns)
-        changed = versions(settled(last(old.unionByName(new)), "states"))
+        states = new if old.isEmpty() else settled(last(old.unionByName(new)), "states")
+        changed = versions(states)
         sinks.rewrite(changed.repartition("bucket", F.pmod(F.xxhash64("id"), F.lit(4))), location, f"history-{uuid.uuid4().hex}", [], touched)
 
 

@@ -2,9 +2,12 @@
 
 import contextlib
 import io
+import tempfile
 
 from pyspark.sql import functions as F
 
+from dropwise.operators import sinks
+from dropwise.plans import history
 from dropwise.plans.landing import Landing, plan_load
 
 
@@ -35,3 +38,18 @@ def test_kept_lines_hold_what_outputs_need_source_by_source(spark, data_dir):
         assert all(keys == sorted(keys) for keys in parts)
     finally:
         frames.release()
+
+
+def test_first_load_of_a_history_orders_its_states_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(history, "settled", lambda rows, label, keep=history.settled: written.append(label) or keep(rows, label))
+    location = tempfile.mkdtemp(prefix="run-") + "/history"
+    rows = spark.createDataFrame([(1, "GB"), (2, "GB"), (3, "FR")], "message_id long, country string").selectExpr(
+        "'1' AS id", "'Ada' AS name", "'36' AS age", "country", "timestamp_seconds(message_id * 86400) AS publish_time",
+        "message_id", "'a' AS object_path", "1L AS line_no")
+    history.extend_history(rows.filter("message_id <> 2"), location)
+    assert len(written) == 1
+    history.extend_history(rows.filter("message_id = 2"), location)
+    assert len(written) == 3
+    assert [(r.country, r.valid_to is None) for r in history.read_history(spark, location).orderBy("valid_from").collect()] == [("GB", False), ("FR", True)]
+    assert sinks.read_table(spark, location).count() == 3
