@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dropwise.operators import sinks
 from dropwise.plans import history
 from dropwise.plans.landing import Landing, plan_load
+from dropwise.session import apply_runtime_conf
 
 
 def _plan(df):
@@ -40,6 +41,18 @@ def test_kept_lines_hold_what_outputs_need_source_by_source(spark, data_dir):
         frames.release()
 
 
+def test_a_task_reads_a_bounded_part_of_a_large_file(spark):
+    apply_runtime_conf(spark)
+    path = tempfile.mkdtemp(prefix="run-") + "/lines"
+    noise = F.concat(*[F.sha2(F.concat(F.col("id"), F.lit(f"-{i}")), 512) for i in range(8)])
+    spark.range(0, 150_000, 1, 1).select(noise.alias("line")).write.parquet(path)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_first_load_of_a_history_orders_its_states_once(spark, monkeypatch):
     written = []
     monkeypatch.setattr(history, "settled", lambda rows, label, keep=history.settled: written.append(label) or keep(rows, label))
