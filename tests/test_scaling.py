@@ -44,10 +44,13 @@ def test_kept_lines_hold_what_outputs_need_source_by_source(spark, data_dir):
 def test_each_source_binds_only_its_own_lines(spark, data_dir):
     landing = Landing.from_dir(spark, f"{data_dir}/sf0.001")
     config = landing.config()
-    frames = plan_load(landing.notices, landing.store, config, persist=False)
-    plan = _plan(frames.bound)
-    assert all(plan.count(f"EqualTo(source_key,{s.key})") == 1 for s in config.sources)
-    assert "object_lines.parquet" not in plan
+    frames = plan_load(landing.notices, landing.store, config)
+    try:
+        plan = _plan(frames.bound)
+        assert all(plan.count(f"EqualTo(source_key,{s.key})") == 1 for s in config.sources)
+        assert "object_lines.parquet" not in plan
+    finally:
+        frames.release()
 
 
 def test_a_task_reads_a_bounded_part_of_a_large_file(spark):
