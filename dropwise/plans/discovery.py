@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropwise.functions.jsontext import is_object, parse_strict
-from dropwise.functions.text import split_fields
+from dropwise.functions.text import drop_trailing_empty, split_fields
 from dropwise.operators.paths import OK, extract_object_path
 from dropwise.operators.routing import route
 from dropwise.operators.rows import value_failed
 from dropwise.plans.landing import Landing
+from dropwise.session import settled
 from dropwise.sources.config import JobConfig, Source
 
 MIN_SCORE = 0.5
@@ -28,22 +29,26 @@ def _members(line: F.Column) -> F.Column:
 def learn_profiles(routed_lines: DataFrame, sources: list[Source]) -> dict:
     """What each source's routed lines look like: for delimited sources the most common
     field count under the source's own delimiter; for JSON sources the member names found
-    in at least half of its JSON-object lines. One small aggregate per source."""
-    profiles = {}
+    in at least half of its JSON-object lines. The lines are read once for all sources."""
+    if not sources:
+        return {}
+    key, line = F.col("source_key"), F.col("line")
+    is_json, parts = key.isin([s.key for s in sources if s.is_json]), F.lit(None).cast("array<string>")
     for s in sources:
-        lines = routed_lines.filter(F.col("source_key") == s.key)
-        if s.is_json:
-            good = is_object(F.col("line"), parse_strict(F.col("line"), T.StructType([])))
-            objs = lines.filter(good)
-            total = objs.count()
-            members = (objs.select(F.explode(F.array_distinct(_members(F.col("line")))).alias("m"))
-                       .groupBy("m").count().filter(F.col("count") * 2 >= total).collect())
-            profiles[s.key] = ("json", sorted(r.m for r in members))
-        else:
-            counts = (lines.select(F.size(split_fields(F.col("line"), s.delimiter)).alias("n"))
-                      .groupBy("n").count().orderBy(F.col("count").desc(), F.col("n").desc()).limit(1).collect())
-            profiles[s.key] = ("delimited", counts[0].n if counts else len(s.input_names))
-    return profiles
+        if not s.is_json:
+            parts = F.when(key == s.key, F.split(line, s.delimiter, -1)).otherwise(parts)
+    lines = routed_lines.filter(key.isin([s.key for s in sources])).select("source_key", "line", parts.alias("_parts"))
+    # A line shows its field count, or its members after a NULL that stands for the object itself.
+    good = is_object(line, parse_strict(line, T.StructType([])))
+    members = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.array_distinct(_members(line)), F.array().cast("array<string>")))
+    shown = F.when(~is_json, F.array(F.size(drop_trailing_empty(line, F.col("_parts"))).cast("string"))).when(good, members)
+    shapes = settled(lines.select("source_key", F.explode(shown).alias("shape")).groupBy("source_key", "shape").count(), "line-shapes")
+    sizes = shapes.filter(~is_json).groupBy("source_key").agg(F.max(F.struct("count", F.col("shape").cast("int").alias("n"))).alias("top"))
+    sizes = {r.source_key: r.top.n for r in sizes.collect()}
+    totals = shapes.filter(is_json & F.col("shape").isNull()).select("source_key", F.col("count").alias("total"))
+    common = shapes.join(F.broadcast(totals), "source_key").filter(F.col("shape").isNotNull() & (F.col("count") * 2 >= F.col("total"))).collect()
+    return {s.key: ("json", sorted(r.shape for r in common if r.source_key == s.key)) if s.is_json
+            else ("delimited", sizes.get(s.key, len(s.input_names))) for s in sources}
 
 
 def score_objects(lines: DataFrame, sources: list[Source], profiles: dict) -> DataFrame:

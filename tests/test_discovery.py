@@ -65,3 +65,22 @@ def test_forecast_starts_at_midnight_in_any_driver_time_zone(spark, sf001, monke
     finally:
         time.tzset()
     assert first.endswith(" 00:00:00")
+
+
+def test_profiles_of_all_sources_take_one_reading(spark, sf001):
+    sources = list(Landing.from_dir(spark, sf001).config().sources)
+    read = spark.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # Made up for the test: two field counts for each source, and JSON lines with a rare member and a broken one.
+    rows = []
+    for s in sources:
+        rows += [(s.key, line) for line in (['{"a":1,"b":2}', '{"a":null,"b":3}', '{"a":1,"c":4}', '{"d":'] if s.is_json else ["x", "x", ""])]
+    lines = spark.createDataFrame(rows, "source_key string, line string").mapInPandas(pass_on, "source_key string, line string")
+    profiles = learn_profiles(lines, sources)
+    assert read.value == len(rows)
+    assert profiles == {s.key: ("json", ["a", "b"]) if s.is_json else ("delimited", 1) for s in sources}
